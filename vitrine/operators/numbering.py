@@ -1,7 +1,8 @@
 """Positions in a total order over a whole table, without moving it to one partition.
 
 A global ``row_number()`` needs an unpartitioned window, which pulls every row into a
-single task. Instead the rows are range-partitioned on the ordering key and sorted within
+single task. Here the ranged rows are checkpointed to the shared checkpoint folder, which
+also cuts the lineage that later stages would otherwise recompute. Instead the rows are range-partitioned on the ordering key and sorted within
 each partition; a row's position is its index inside its partition plus the number of
 rows in all earlier partitions. The per-partition counts form a table with one row per
 partition, the only data that is ordered in one place and broadcast.
@@ -28,11 +29,14 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "_pos",
     execution keeps the partition boundaries that the offsets were computed for.
     """
     n = partitions or _parts(df)
+    # Range bounds come from sampling, so two evaluations could cut the ranges differently.
+    # Checkpointing fixes each row's partition and index before counts and offsets are read.
     ranged = (df.repartitionByRange(n, *order)
               .sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
-              .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
+              .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1))
+              .checkpoint())
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a bounded table, so an ordered window and a broadcast are safe.
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -59,8 +63,10 @@ def value_ranks(df: DataFrame, value: str, name: str, descending: bool = False)
     """
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
     hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_w"))
+    # Checkpointed so that the per-range sums and the range totals see the same ranges.
     ranged = (hist.repartitionByRange(_parts(df), order)
-              .withColumn("_part", F.spark_partition_id()))
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint())
     before = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_before", F.coalesce(F.sum("_w").over(before), F.lit(0)))
     totals = ranged.groupBy("_part").agg(F.sum("_w").alias("_t"))
@@ -72,6 +78,10 @@ def value_ranks(df: DataFrame, value: str, name: str, descending: bool = False)
 
 
 def rank_min(df: DataFrame, value: str, name: str, descending: bool = False) -> DataFrame:
-    """Add ``name``, the SQL ``rank()`` of each row's ``value`` over the whole table."""
+    """Add ``name``, the SQL ``rank()`` of each row's ``value`` over the whole table.
+
+    ``df`` is read twice (for the ranks and for the join back), so it is checkpointed once.
+    """
+    df = df.checkpoint()
     ranks = value_ranks(df.select(value), value, name, descending)
     return df.join(ranks.withColumnRenamed(value, "_v"), F.col(value).eqNullSafe(F.col("_v"))).drop("_v")
