@@ -36,12 +36,15 @@ def assign_sale_ids(checkouts: DataFrame, ledger: DataFrame) -> DataFrame:
     return consecutive_ids(checkouts, [F.col("sold_at").asc(), F.col("cart_id").asc()], start, "sale_id")
 
 
-def checkout_lines(carts: DataFrame, lines: DataFrame, registry: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One new ledger line per cart line of each checking-out cart."""
+def checkout_lines(carts: DataFrame, lines: DataFrame, registry: DataFrame, ledger: DataFrame,
+                   keep_cart: bool = False) -> DataFrame:
+    """One new ledger line per cart line of each checking-out cart (with ``cart_id`` when
+    ``keep_cart``, so a store can record which carts were consumed)."""
     numbered = assign_sale_ids(checking_out(carts, lines, registry), ledger)
+    columns = LEDGER_LINE_COLUMNS + (("cart_id",) if keep_cart else ())
     return (line_numbers(lines.join(numbered, "cart_id"))
             .withColumn("theme", F.when(F.col("theme") != "", F.col("theme")))
-            .select(*LEDGER_LINE_COLUMNS))
+            .select(*columns))
 
 
 def sold_quantities(new_lines: DataFrame) -> DataFrame:
