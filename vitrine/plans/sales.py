@@ -267,7 +267,7 @@ def person_type_mix(spark: SparkSession, root: str) -> DataFrame:
 PERSON_TYPE_MIX_SQL = f"""WITH {LINES_CTE}, {FIRST_CUSTOMER_CTE},
 typed AS (
   SELECT l.*, CASE WHEN t IN ('PF', 'PJ') THEN t WHEN t IS NOT NULL THEN 'OTHER' END AS person_type
-  FROM lines l LEFT JOIN (SELECT customer_id, upper(regexp_replace(person_type, '^\\s+|\\s+$', '', 'g')) AS t
+  FROM lines l LEFT JOIN (SELECT customer_id, upper(regexp_replace(person_type, '^[\\s\\pZ\\x{85}]+|[\\s\\pZ\\x{85}]+$', '', 'g')) AS t
                           FROM first_customer) c USING (customer_id)
 )
 SELECT person_type, count(DISTINCT customer_id) AS n_customers, count(DISTINCT sale_id) AS n_sales,
