@@ -5,11 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 
+from compare import duck_views
 from vitrine.session import build_session
-from vitrine.sources.raw import RAW_TABLES
 
 
 def data_dir(scale: str) -> str:
@@ -31,15 +30,6 @@ def spark():
     yield session
 
 
-def duck_views(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in RAW_TABLES:
-        path = os.path.join(root, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def small_root():
     return data_dir("sf0.001")

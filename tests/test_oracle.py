@@ -7,8 +7,7 @@ import os
 
 import pytest
 
-from compare import assert_same
-from conftest import duck_views
+from compare import assert_same, duck_views
 from vitrine.plans import audit, carts, catalog, master_data, mining, report, sales, storage
 
 MODULES = (sales, report, catalog, audit, carts, master_data, storage, mining)
