@@ -27,7 +27,8 @@ def checking_out(carts: DataFrame, lines: DataFrame, registry: DataFrame) -> Dat
 
 
 def assign_sale_ids(checkouts: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Next consecutive sale ids after the ledger's highest, in (sold_at, cart_id) order.
+    """Next consecutive sale ids after the highest ``sale_id`` of ``ledger`` (any table of
+    ledger rows, copies included), in (sold_at, cart_id) order.
 
     Numbering is range-partitioned (:func:`numbering.consecutive_ids`), so it neither uses a
     single partition nor depends on how the carts were partitioned.

@@ -1,6 +1,6 @@
 """Approximate aggregates with stated error bounds, computed in one pass over the lines.
 
-* distinct customers per month: HyperLogLog++ (``approx_count_distinct``);
+* distinct customers per month: a HyperLogLog sketch (``hll_sketch_agg``);
 * quantiles of line totals per month: Greenwald-Khanna summaries (``percentile_approx``);
 * heavy-hitter products: mergeable Misra-Gries summaries of units sold.
 """
@@ -15,18 +15,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Relative standard deviation of the distinct-count sketch: 2% is four deviations.
-DISTINCT_RSD = 0.005
+# Log2 of the distinct-count sketch's register count: 2^16 registers give a relative
+# standard error near 0.4%, so 2% is five errors; small counts are kept exactly.
+DISTINCT_LG_K = 16
 # Rank accuracy of the quantile sketch: 1 / 10000 of the count, well inside 1%.
 QUANTILE_ACCURACY = 10000
 # Misra-Gries counters kept per partition: undercount at most units / (k + 1).
 HEAVY_HITTER_COUNTERS = 2000
 
 
-def approx_monthly_distinct_customers(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct customers buying each month (walk-in and unknown ids included)."""
+def approx_monthly_distinct_customers(lines: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Estimated distinct customers buying each month (walk-in and unknown ids included).
+
+    The sketch is one binary value per month that partial aggregates merge, so the state
+    per group is fixed (about 2^lg_k bytes) whatever the number of customers.
+    """
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k))
     return (lines.groupBy(F.trunc("sold_at", "month").alias("month"))
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers")))
+            .agg(sketch.cast("double").alias("customers")))
 
 
 def approx_line_total_quantiles(lines: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

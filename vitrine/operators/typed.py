@@ -73,10 +73,14 @@ def type_ledger(raw: DataFrame) -> DataFrame:
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
     """One raw row per (sale_id, line_no). Replayed copies are identical rows, so any
-    copy stands. The shuffle is hashed on both keys, so one large sale cannot pile up in
-    a single task, and map-side partial aggregation drops copies within a partition first.
+    copy stands.
+
+    Rows are hash-partitioned on both keys, so one large sale cannot pile up in a single
+    task, and deduplicated after the shuffle. Copies are rare, so a map-side aggregate would
+    cost more than it saves; without it the per-row typing that follows also runs after the
+    shuffle, spread over all partitions.
     """
-    return raw.dropDuplicates(["sale_id", "line_no"])
+    return raw.repartition("sale_id", "line_no").dropDuplicates(["sale_id", "line_no"])
 
 
 def ledger_lines(raw: DataFrame) -> DataFrame:

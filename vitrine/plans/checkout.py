@@ -42,12 +42,16 @@ class StagedRun:
 class CheckoutStore:
     """Committed checkout runs under one folder, over a base catalog and ledger."""
 
-    def __init__(self, spark: SparkSession, root: str, base_catalog: DataFrame, base_ledger: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, base_catalog: DataFrame, base_ledger: DataFrame,
+                 base_sale_ids: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = FileSystem(spark)
         self.base_catalog = base_catalog
         self.base_ledger = base_ledger
+        # Sale ids in use before any run. The raw ledger serves as well as the deduplicated
+        # one here: copies repeat ids, so the highest id is the same and no shuffle is needed.
+        self.base_sale_ids = (base_sale_ids if base_sale_ids is not None else base_ledger).select("sale_id")
 
     def _run_dir(self, run_id: str) -> str:
         return f"{self.root}/runs/{run_id}"
@@ -80,6 +84,11 @@ class CheckoutStore:
             return self.base_catalog
         return self.spark.read.parquet(f"{self._run_dir(runs[-1])}/catalog").select(*self.base_catalog.columns)
 
+    def sale_ids(self) -> DataFrame:
+        """Every sale id in use: the base ledger's and those of committed runs."""
+        added = self.new_lines()
+        return self.base_sale_ids if added is None else self.base_sale_ids.unionByName(added.select("sale_id"))
+
     def committed_batches(self) -> DataFrame | None:
         runs = self.committed_runs()
         if not runs:
@@ -98,7 +107,7 @@ class CheckoutStore:
         if added is not None:
             pending = pending.join(added.select("cart_id").distinct(), "cart_id", "left_anti")
         lines = cart_ops.cart_lines(requests, edits, catalog)
-        numbered = ops.checkout_lines(pending, lines, registry, self.ledger(), keep_cart=True)
+        numbered = ops.checkout_lines(pending, lines, registry, self.sale_ids(), keep_cart=True)
         run_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         lines_path = f"{self._run_dir(run_id)}/lines"
         numbered.write.mode("errorifexists").parquet(lines_path)
@@ -126,7 +135,8 @@ class CheckoutStore:
 def open_store(spark: SparkSession, root: str, store_root: str | None = None) -> CheckoutStore:
     """A checkout store over the typed catalog and ledger of the raw tables under ``root``."""
     return CheckoutStore(spark, store_root or work_dir(spark, "checkout"),
-                         inputs.catalog(spark, root), inputs.lines(spark, root))
+                         inputs.catalog(spark, root), inputs.lines(spark, root),
+                         inputs.raw(spark, root, "sale_ledger"))
 
 
 def _cart_inputs(spark: SparkSession, root: str):
