@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import theme_key
-from vitrine.operators.numbering import value_ranks
+from vitrine.operators.numbering import global_positions, value_ranks
 from vitrine.operators.typed import first_rows
 
 # The anonymous walk-in counter customer.
@@ -212,17 +212,23 @@ def monthly_cohort_retention(lines: DataFrame) -> DataFrame:
 
 
 def purchase_intervals(lines: DataFrame) -> DataFrame:
-    """Days between each registered customer's consecutive sales, ordered by (sold_at, sale_id)."""
+    """Days between each registered customer's consecutive sales, ordered by (sold_at, sale_id).
+
+    Sales get global positions in (customer_id, sold_at, sale_id) order, and each sale is
+    paired with the one at the previous position by an equi-join. Range partitioning splits
+    even a customer with a large share of all sales over many tasks, where a window per
+    customer would hold all of that customer's sales in one.
+    """
     sales = (registered_customers(lines)
              .groupBy("customer_id", "sale_id").agg(F.min("sold_at").alias("sold_at")))
-    w = Window.partitionBy("customer_id").orderBy("sold_at", "sale_id")
-    return (sales.select("customer_id", "sale_id", "sold_at",
-                         F.lag("sale_id").over(w).alias("prev_sale_id"),
-                         F.lag("sold_at").over(w).alias("_prev_at"))
-            .where(F.col("prev_sale_id").isNotNull())
-            .select("customer_id", "sale_id", "prev_sale_id",
-                    ((F.unix_micros(F.col("sold_at").cast("timestamp")) -
-                      F.unix_micros(F.col("_prev_at").cast("timestamp"))) / F.lit(86400e6)).alias("gap_days")))
+    placed = global_positions(sales, [F.col("customer_id").asc(), F.col("sold_at").asc(),
+                                      F.col("sale_id").asc()], "_pos")
+    previous = placed.select(F.col("customer_id").alias("_pc"), F.col("sale_id").alias("prev_sale_id"),
+                             F.col("sold_at").alias("_prev_at"), (F.col("_pos") + 1).alias("_next"))
+    gap_seconds = (F.unix_seconds(F.col("sold_at").cast("timestamp")) -
+                   F.unix_seconds(F.col("_prev_at").cast("timestamp")))
+    return (placed.join(previous, (F.col("_pos") == F.col("_next")) & (F.col("customer_id") == F.col("_pc")))
+            .select("customer_id", "sale_id", "prev_sale_id", (gap_seconds / F.lit(86400.0)).alias("gap_days")))
 
 
 def cumulative_monthly_revenue(lines: DataFrame) -> DataFrame:

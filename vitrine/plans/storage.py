@@ -63,11 +63,12 @@ SELECT * FROM lines"""
 def partition_ledger(spark: SparkSession, lines: DataFrame, dest: str) -> DataFrame:
     """Write typed ledger lines under ``dest`` partitioned by sale month (``month=YYYY-MM-01``).
 
-    Lines are shuffled by month first, so each month is written by few tasks and folders
-    hold few files. A reader filtering on ``month`` only lists that month's folder.
+    Lines are range-partitioned on (month, sale_id): each task writes one contiguous range,
+    so a month is spread over as many tasks as its size needs, and each task adds files to
+    one or two month folders only. A reader filtering on ``month`` lists only that folder.
     """
     (lines.withColumn("month", F.trunc("sold_at", "month"))
-     .repartition("month")
+     .repartitionByRange("month", "sale_id")
      .write.mode("errorifexists").partitionBy("month").parquet(dest))
     return spark.read.parquet(dest)
 

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -103,7 +103,8 @@ def _update_log(path: str):
 def read_update_log(spark: SparkSession, path: str, key: list[str], schema: T.StructType) -> DataFrame:
     """The current rows of an update log: for each key, its row from the latest epoch.
 
-    Only attempts with a ``_SUCCESS`` marker count, one per epoch.
+    Only attempts with a ``_SUCCESS`` marker count, one per epoch. All of them are read in
+    one scan; the epoch comes from the folder names.
     """
     fs = FileSystem(spark)
     complete = []
@@ -111,16 +112,13 @@ def read_update_log(spark: SparkSession, path: str, key: list[str], schema: T.St
         attempts = sorted(a for a in fs.list_dirs(f"{path}/{epoch}")
                           if fs.exists(f"{path}/{epoch}/{a}/_SUCCESS"))
         if attempts:
-            complete.append((int(epoch.split("=", 1)[1]), f"{path}/{epoch}/{attempts[0]}"))
+            complete.append(f"{path}/{epoch}/{attempts[0]}")
     if not complete:
         return spark.createDataFrame([], schema)
-    frames = [spark.read.schema(schema).parquet(p).withColumn("_epoch", F.lit(e)) for e, p in complete]
-    rows = frames[0]
-    for frame in frames[1:]:
-        rows = rows.unionByName(frame)
-    latest = Window.partitionBy(*key).orderBy(F.col("_epoch").desc())
-    return (rows.withColumn("_rank", F.row_number().over(latest))
-            .where(F.col("_rank") == 1).drop("_rank", "_epoch"))
+    rows = (spark.read.option("basePath", path).parquet(*complete)
+            .select(*schema.fieldNames(), F.col("epoch").cast("bigint").alias("_epoch")))
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*schema.fieldNames()), "_epoch").alias("_row"))
+    return latest.select(*[F.col(f"_row.{c}").alias(c) for c in schema.fieldNames()])
 
 
 def _start_logged(updates: DataFrame, log_dir: str, checkpoint_dir: str) -> StreamingQuery:
