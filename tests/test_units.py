@@ -271,3 +271,25 @@ def test_product_edits_update_delete_and_insert(spark):
     got = {r.row_pos: (r.product_id, r.name, r.list_price, r.notes)
            for r in md.apply_product_edits(raw, feed).collect()}
     assert got == {1: (1, "A+", "3", "keep"), 3: (1, "A+", "3", None), 4: (None, "C", "4", None)}
+
+
+def test_text_ids_read_as_whole_numbers(spark):
+    from vitrine.sources.csv_dialect import PRODUCT_HEADERS
+    raw = spark.createDataFrame([("7.0", "1", "x")], "product_id string, row_pos string, name string")
+    df = raw.select(*raw.columns, *[F.lit(None).cast("string").alias(c) for c in PRODUCT_HEADERS.values()
+                                    if c not in raw.columns])
+    assert typed_catalog(df).collect()[0].product_id == 7
+
+
+def test_new_ids_can_start_above_a_floor(spark):
+    raw = rows.catalog(spark, [{"product_id": p, "name": "x", "list_price": "1"} for p in [7, None]])
+    got = [r.product_id for r in md.prepare_product_save(raw, floor=200).orderBy("row_pos").collect()]
+    assert got == [7, 201]
+    assert md.save_check(md.validate_products(raw)).collect()[0].ok
+
+
+def test_appended_sales_keep_duplicates_and_accept_an_empty_ledger(spark):
+    line = {"sale_id": 1, "customer_id": 2, "product_id": 3, "qty": 2, "unit_price": 5.0}
+    empty = ledger_lines(rows.ledger(spark, []))
+    new = ledger_lines(rows.ledger(spark, [line]))
+    assert co.append_sales(co.append_sales(empty, new), new).count() == 2

@@ -40,6 +40,16 @@ def read_whole(c: Column | str) -> Column:
     return F.when(whole != "", whole.try_cast("bigint"))
 
 
+def whole_id(c: Column | str) -> Column:
+    """An identifier as a whole number: numeric text such as '7.0' becomes 7.
+
+    Text goes through a decimal first (a direct cast of '7.0' to an integer is not a
+    number); text that is not a number is an error, as an id must be readable.
+    """
+    col = _col(c)
+    return col.cast("decimal(38,10)").cast("bigint")
+
+
 def active_flag(status: Column | str) -> Column:
     """False only for text equal to 'false' ignoring case; anything else, null too, is true."""
     return F.coalesce(F.lower(_col(status)) != F.lit("false"), F.lit(True))

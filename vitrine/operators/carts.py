@@ -117,13 +117,18 @@ def admit_cart_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
                     F.coalesce("admitted", F.lit(False)).alias("admitted")))
 
 
+def reserved_quantity(admissions: DataFrame) -> DataFrame:
+    """Quantity of each requested product that each cart's admitted requests hold (0 if none)."""
+    return (admissions.where(F.col("product_id").isNotNull())
+            .groupBy("cart_id", "product_id")
+            .agg(F.coalesce(F.sum(F.when(F.col("admitted"), F.col("qty"))), F.lit(0)).cast("bigint")
+                 .alias("reserved")))
+
+
 def available_stock(admissions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per (cart, requested product): opening stock minus what the cart's admitted requests hold."""
     facts = _product_facts(catalog)
-    pairs = (admissions.where(F.col("product_id").isNotNull())
-             .groupBy("cart_id", "product_id")
-             .agg(F.coalesce(F.sum(F.when(F.col("admitted"), F.col("qty"))), F.lit(0)).cast("bigint")
-                  .alias("reserved")))
+    pairs = reserved_quantity(admissions)
     return (pairs.join(facts, "product_id", "left")
             .select("cart_id", "product_id",
                     F.coalesce("_opening", F.lit(0)).cast("bigint").alias("opening"), "reserved")

@@ -48,6 +48,12 @@ def checkout_lines(carts: DataFrame, lines: DataFrame, registry: DataFrame, ledg
             .select(*columns))
 
 
+def append_sales(sales: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """The ledger with new lines after it: a union by column name that keeps duplicates and
+    accepts an empty ledger. Stores write only ``new_lines``; this is the reader's view."""
+    return sales.unionByName(new_lines, allowMissingColumns=True)
+
+
 def sold_quantities(new_lines: DataFrame) -> DataFrame:
     """Quantity sold per product id, null quantities ignored (a partial aggregate)."""
     return (new_lines.where(F.col("qty").isNotNull())

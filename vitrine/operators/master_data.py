@@ -98,22 +98,29 @@ def validate_customers(registry: DataFrame) -> DataFrame:
             .select("customer_id", "row_pos", "name", "person_type"))
 
 
-def _number_new_rows(kept: DataFrame, key: str) -> DataFrame:
-    """Give rows without an id the next ids after the highest kept id, by ``row_pos``."""
-    start = kept.select(F.coalesce(F.max(key), F.lit(0)).cast("bigint")).scalar()
+def save_check(blocking: DataFrame) -> DataFrame:
+    """One row (ok, n_invalid): whether a save with these blocking rows may go ahead."""
+    return blocking.agg(F.count(F.lit(1)).alias("n_invalid")).select(
+        (F.col("n_invalid") == 0).alias("ok"), "n_invalid")
+
+
+def _number_new_rows(kept: DataFrame, key: str, floor: int = 0) -> DataFrame:
+    """Give rows without an id the next ids after the highest kept id (or after ``floor``
+    when that is higher, so ids of deleted rows are not handed out again), by ``row_pos``."""
+    start = kept.select(F.greatest(F.coalesce(F.max(key), F.lit(0)), F.lit(floor)).cast("bigint")).scalar()
     fresh = consecutive_ids(kept.where(F.col(key).isNull()).drop(key), [F.col("row_pos").asc()], start, key)
     return kept.where(F.col(key).isNotNull()).unionByName(fresh.select(*kept.columns))
 
 
-def prepare_product_save(edited: DataFrame) -> DataFrame:
+def prepare_product_save(edited: DataFrame, floor: int = 0) -> DataFrame:
     """The catalog as a product save stores it: named rows, typed, null stock as 0, new ids."""
     typed = typed_catalog(edited.where(is_named("name")))
     typed = typed.withColumn("stock", F.coalesce("stock", F.lit(0)).cast("bigint"))
-    return _number_new_rows(typed, "product_id").select(*TYPED_CATALOG_COLUMNS)
+    return _number_new_rows(typed, "product_id", floor).select(*TYPED_CATALOG_COLUMNS)
 
 
-def prepare_customer_save(edited: DataFrame) -> DataFrame:
+def prepare_customer_save(edited: DataFrame, floor: int = 0) -> DataFrame:
     """The registry as a customer save stores it: named rows, clean person types, new ids."""
     kept = (edited.where(is_named("name"))
             .withColumn("person_type", clean_person_type("person_type")))
-    return _number_new_rows(kept, "customer_id").select(*REGISTRY_COLUMNS)
+    return _number_new_rows(kept, "customer_id", floor).select(*REGISTRY_COLUMNS)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.parsing import (active_flag, money2, money6, percent2, read_price,
-                                       read_whole, sale_time)
+                                       read_whole, sale_time, whole_id)
 from vitrine.sources.raw import CATALOG_COLUMNS, LEDGER_COLUMNS, REGISTRY_COLUMNS
 
 # Pass-through text columns of the catalog, kept unchanged by typing.
@@ -22,13 +22,20 @@ TYPED_CATALOG_COLUMNS = ("product_id", "row_pos", "name", "list_price", "stock",
                          "active") + CATALOG_PASS_THROUGH
 
 
+def _id(raw: DataFrame, c: str):
+    """Identifier columns as bigint; text ids (from CSV files) such as '7.0' read as 7."""
+    if raw.schema[c].dataType.simpleString() == "string":
+        return whole_id(c).alias(c)
+    return F.col(c).cast("bigint").alias(c)
+
+
 def typed_catalog(raw: DataFrame) -> DataFrame:
     """Type the raw catalog: prices to ``decimal(18,2)``, stock to a whole number, status to
     ``active``. One row per input row; identifiers, names and pass-through text unchanged.
     """
     return raw.select(
-        F.col("product_id").cast("bigint").alias("product_id"),
-        F.col("row_pos").cast("bigint").alias("row_pos"),
+        _id(raw, "product_id"),
+        _id(raw, "row_pos"),
         F.col("name"),
         read_price("list_price").alias("list_price"),
         read_whole("stock").alias("stock"),
@@ -41,8 +48,8 @@ def typed_catalog(raw: DataFrame) -> DataFrame:
 def typed_registry(raw: DataFrame) -> DataFrame:
     """The registry with explicit types: ids as bigint, every other column as text, unchanged."""
     return raw.select(
-        F.col("customer_id").cast("bigint").alias("customer_id"),
-        F.col("row_pos").cast("bigint").alias("row_pos"),
+        _id(raw, "customer_id"),
+        _id(raw, "row_pos"),
         *[F.col(c).cast("string").alias(c) for c in REGISTRY_COLUMNS[2:]],
     )
 
@@ -55,12 +62,12 @@ def raw_catalog(raw: DataFrame) -> DataFrame:
 def type_ledger(raw: DataFrame) -> DataFrame:
     """Type ledger rows: sale time parsed, money rounded to exact decimals, text unchanged."""
     return raw.select(
-        F.col("sale_id").cast("bigint").alias("sale_id"),
+        _id(raw, "sale_id"),
         F.col("line_no").cast("int").alias("line_no"),
         sale_time("sold_at").alias("sold_at"),
-        F.col("customer_id").cast("bigint").alias("customer_id"),
+        _id(raw, "customer_id"),
         F.col("theme"),
-        F.col("product_id").cast("bigint").alias("product_id"),
+        _id(raw, "product_id"),
         F.col("qty").cast("int").alias("qty"),
         money2("unit_price").alias("unit_price"),
         percent2("discount_pct").alias("discount_pct"),

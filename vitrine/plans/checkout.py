@@ -75,7 +75,7 @@ class CheckoutStore:
         added = self.new_lines()
         if added is None:
             return self.base_ledger
-        return self.base_ledger.unionByName(added.select(*ops.LEDGER_LINE_COLUMNS), allowMissingColumns=True)
+        return ops.append_sales(self.base_ledger, added.select(*ops.LEDGER_LINE_COLUMNS))
 
     def catalog(self) -> DataFrame:
         """The current catalog: that of the latest committed run, else the base catalog."""
