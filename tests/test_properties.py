@@ -168,7 +168,9 @@ def test_recommendations_beat_popularity_on_held_out_sales(spark, mid_root):
     popular = (modeling.purchase_strength(train).groupBy("product_id").agg(F.sum("units").alias("u"))
                .orderBy(F.col("u").desc(), "product_id").limit(10))
     users = recs.select("customer_id").distinct()
-    baseline = users.crossJoin(popular.select("product_id")).join(bought, ["customer_id", "product_id"]).count()
+    # Hits of recommending the ten best sellers to every customer with recommendations.
+    baseline = (bought.join(popular.select("product_id"), "product_id", "left_semi")
+                .join(users, "customer_id", "left_semi").count())
     assert hits > 0
     assert hits > baseline
 
@@ -215,3 +217,16 @@ def test_replayed_copies_count_once(spark):
     line = {"sale_id": 1, "customer_id": 2, "product_id": 3, "qty": 2, "unit_price": 5.0}
     lines = ledger_lines(rows.ledger(spark, [line, line, {**line, "line_no": 2}]))
     assert lines.count() == 2
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_shop_files_restore_every_row(spark, scale):
+    import os
+    from vitrine.plans import storage
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not os.path.exists(os.path.join(root, "sale_ledger.parquet")):
+        pytest.skip(f"no tables at {root}")
+    report = {r.table_name: r for r in storage.backup_restore_check(spark, root, f"{_scratch()}/backup").collect()}
+    assert set(report) == {"product_catalog", "customer_registry", "sale_ledger"}
+    for row in report.values():
+        assert row.rows_written == row.rows_read and row.mismatched_rows == 0

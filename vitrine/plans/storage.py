@@ -118,3 +118,47 @@ def export_snapshot(spark: SparkSession, root: str, dest: str | None = None) ->
 EXPORT_SNAPSHOT_SQL = """SELECT 'product_catalog' AS table_name, count(*) AS row_count FROM product_catalog
 UNION ALL SELECT 'customer_registry', count(*) FROM customer_registry
 UNION ALL SELECT 'sale_ledger', count(*) FROM sale_ledger"""
+
+
+# The shop's own file for each table: its headers and the reader that scans it back.
+SHOP_FILES = {
+    PRODUCT_CATALOG: (csv_dialect.PRODUCT_HEADERS, csv_dialect.scan_products),
+    CUSTOMER_REGISTRY: (csv_dialect.CUSTOMER_HEADERS, csv_dialect.scan_customers),
+    SALE_LEDGER: (csv_dialect.SALES_HEADERS, csv_dialect.scan_sales),
+}
+
+
+def _as_text(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Columns as text, with null and the empty string made equal (the CSV format cannot
+    tell them apart)."""
+    return df.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in columns])
+
+
+def backup_restore_check(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Write the catalog, registry and ledger as the shop's own CSV files (its headers, ';'
+    dialect), read them back with the shop-file readers and compare with the originals.
+
+    One row per table: rows written, rows read back, and rows that did not come back
+    identical (counted with multiplicity both ways, so lost, added and altered rows show).
+    """
+    dest = dest or work_dir(spark, "restore-check")
+    results = []
+    for name, (headers, scan) in SHOP_FILES.items():
+        original = inputs.raw(spark, root, name)
+        columns = [c for c in headers.values() if c in original.columns]
+        csv_dialect.write_csv(original, f"{dest}/{name}", headers)
+        back = scan(spark, f"{dest}/{name}")
+        before, after = _as_text(original, columns), _as_text(back, columns)
+        tagged = (original.select(F.lit("written").alias("kind"))
+                  .unionByName(back.select(F.lit("read").alias("kind")))
+                  .unionByName(before.exceptAll(after).select(F.lit("mismatch").alias("kind")))
+                  .unionByName(after.exceptAll(before).select(F.lit("mismatch").alias("kind"))))
+        results.append(tagged.agg(
+            F.count_if(F.col("kind") == "written").alias("rows_written"),
+            F.count_if(F.col("kind") == "read").alias("rows_read"),
+            F.count_if(F.col("kind") == "mismatch").alias("mismatched_rows"))
+            .select(F.lit(name).alias("table_name"), "rows_written", "rows_read", "mismatched_rows"))
+    out = results[0]
+    for more in results[1:]:
+        out = out.unionByName(more)
+    return out
