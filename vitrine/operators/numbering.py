@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.session import checkpointed
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -31,12 +33,11 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "_pos",
     n = partitions or _parts(df)
     # Range bounds come from sampling, so two evaluations could cut the ranges differently.
     # Checkpointing fixes each row's partition and index before counts and offsets are read.
-    ranged = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
-              .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1))
-              .checkpoint())
+    ranged = checkpointed(df.repartitionByRange(n, *order)
+                          .sortWithinPartitions(*order)
+                          .withColumn("_mid", F.monotonically_increasing_id())
+                          .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
+                          .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a bounded table, so an ordered window and a broadcast are safe.
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -92,6 +93,6 @@ def rank_min(df: DataFrame, value: str, name: str, descending: bool = False) ->
 
     ``df`` is read twice (for the ranks and for the join back), so it is checkpointed once.
     """
-    df = df.checkpoint()
+    df = checkpointed(df)
     ranks = value_ranks(df.select(value), value, name, descending)
     return df.join(ranks.withColumnRenamed(value, "_v"), F.col(value) == F.col("_v"), "left").drop("_v")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.text import theme_key
 from vitrine.operators.numbering import global_positions, value_ranks
 from vitrine.operators.typed import first_rows
+from vitrine.session import checkpointed
 
 # The anonymous walk-in counter customer.
 WALK_IN_CUSTOMER = 1
@@ -172,7 +173,7 @@ def rfm_scores(lines: DataFrame) -> DataFrame:
                     .withColumn("recency_days", F.datediff(ref_day, F.to_date("_last")).cast("int"))
                     .drop("_last"))
     # Three global rankings read this table: checkpoint it once to the shared folder.
-    per_customer = per_customer.checkpoint()
+    per_customer = checkpointed(per_customer)
     n = per_customer.select(F.count(F.lit(1))).scalar()
     scored = per_customer
     for measure, rank_col in (("recency_days", "_rr"), ("frequency", "_fr"), ("monetary", "_mr")):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import master_data as md
 from vitrine.plans import inputs
-from vitrine.session import work_dir
+from vitrine.session import checkpointed, work_dir
 from vitrine.sources.raw import CATALOG_COLUMNS, CUSTOMER_REGISTRY, PRODUCT_CATALOG, REGISTRY_COLUMNS
 from vitrine.sources.store import TableStore
 
@@ -146,7 +146,7 @@ def save_products(spark: SparkSession, root: str, store_root: str | None = None)
     """Apply catalog edits and store the cleaned catalog, or store nothing when any kept
     row has an invalid list price. Returns the blocking rows (empty when saved)."""
     store = TableStore(spark, store_root or work_dir(spark, "catalog-store"))
-    edited = _edited_catalog(spark, root).checkpoint()
+    edited = checkpointed(_edited_catalog(spark, root))
     blocking = md.validate_products(edited)
     save_table(store, "product_catalog", blocking, md.prepare_product_save(edited))
     return blocking
@@ -160,7 +160,7 @@ def save_customers(spark: SparkSession, root: str, store_root: str | None = None
     """Apply registry edits and store the cleaned registry, or store nothing when any kept
     row has an invalid person type. Returns the blocking rows (empty when saved)."""
     store = TableStore(spark, store_root or work_dir(spark, "registry-store"))
-    edited = _edited_registry(spark, root).checkpoint()
+    edited = checkpointed(_edited_registry(spark, root))
     blocking = md.validate_customers(edited)
     save_table(store, "customer_registry", blocking, md.prepare_customer_save(edited))
     return blocking
