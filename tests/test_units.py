@@ -293,3 +293,56 @@ def test_appended_sales_keep_duplicates_and_accept_an_empty_ledger(spark):
     empty = ledger_lines(rows.ledger(spark, []))
     new = ledger_lines(rows.ledger(spark, [line]))
     assert co.append_sales(co.append_sales(empty, new), new).count() == 2
+
+
+def _fold_by_hand(requests):
+    """Admissions decided one request at a time, the way a clerk at the counter would."""
+    claimed, out = {}, []
+    for cart, product, qty, opening in requests:
+        have = claimed.get((cart, product), 0)
+        out.append(qty <= opening - have)
+        if out[-1]:
+            claimed[(cart, product)] = have + qty
+    return out
+
+
+def test_vectorised_fold_equals_the_fold_by_hand_across_batch_edges():
+    import random
+
+    import numpy as np
+
+    from vitrine.operators.carts import _fold_batch
+
+    rng = random.Random(7)
+    for _ in range(2000):
+        requests = [(c, p, rng.randint(1, 6), opening)
+                    for c in range(rng.randint(1, 4)) for p in range(rng.randint(1, 3))
+                    for opening in [rng.randint(0, 10)] for _ in range(rng.randint(1, 6))]
+        cuts = sorted(rng.sample(range(1, len(requests)), min(len(requests) - 1, rng.randint(0, 3))))
+        got, carry, prev = [], None, 0
+        for cut in cuts + [len(requests)]:
+            part = np.array(requests[prev:cut], dtype=np.int64)
+            prev = cut
+            admitted, carry = _fold_batch(part[:, 0], part[:, 1], part[:, 2], part[:, 3], carry)
+            got += [bool(a) for a in admitted]
+        assert got == _fold_by_hand(requests)
+
+
+def test_admission_in_spark_with_tiny_batches(spark):
+    import random
+
+    rng = random.Random(11)
+    stock = {p: rng.randint(0, 12) for p in range(1, 6)}
+    catalog = typed_catalog(rows.catalog(spark, [{"product_id": p, "name": f"p{p}", "list_price": "1",
+                                                  "stock": f"{s}.0"} for p, s in stock.items()]))
+    reqs = [{"cart_id": c, "seq": s, "product_id": rng.randint(1, 5), "qty": rng.randint(1, 5)}
+            for c in range(1, 9) for s in range(1, rng.randint(2, 12))]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = {(r.cart_id, r.seq): r.admitted
+               for r in cart_ops.admit_cart_requests(rows.requests(spark, reqs), catalog).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    ordered = sorted(reqs, key=lambda r: (r["cart_id"], r["seq"]))
+    expected = _fold_by_hand([(r["cart_id"], r["product_id"], r["qty"], stock[r["product_id"]]) for r in ordered])
+    assert [got[(r["cart_id"], r["seq"])] for r in ordered] == expected

@@ -74,23 +74,66 @@ _FOLD_SCHEMA = T.StructType([
 ])
 
 
+def _fold_batch(carts: np.ndarray, products: np.ndarray, qty: np.ndarray, opening: np.ndarray,
+                carry: tuple | None) -> tuple[np.ndarray, tuple | None]:
+    """Admissions of one sorted batch, and the claim carried into the next batch.
+
+    Until a group's first refusal, every request is admitted exactly when the group's running
+    total (plus what was claimed before the batch) fits the opening stock: that part is
+    vectorised. Only the rows from a group's first refusal on are folded one by one.
+    """
+    n = len(qty)
+    admitted = np.zeros(n, dtype=bool)
+    if n == 0:
+        return admitted, carry
+    starts = np.ones(n, dtype=bool)
+    starts[1:] = (carts[1:] != carts[:-1]) | (products[1:] != products[:-1])
+    continues = carry is not None and carts[0] == carry[0] and products[0] == carry[1]
+    starts[0] = not continues
+    # Group number of each row; a group carried over from the last batch is group 0 too.
+    group = np.cumsum(starts) - (1 if starts[0] else 0)
+    first_row = np.flatnonzero(starts) if starts[0] else np.concatenate(([0], np.flatnonzero(starts)))
+    base = np.zeros(len(first_row), dtype=np.int64)
+    if continues:
+        base[0] = carry[2]
+    totals = np.cumsum(qty)
+    before_group = np.where(first_row > 0, totals[first_row - 1], 0)
+    running = totals - before_group[group] + base[group]
+    fits = running <= opening
+    # The first refusal of each group; rows after it depend on what was refused.
+    first_bad = np.full(len(first_row), n, dtype=np.int64)
+    bad_rows = np.flatnonzero(~fits)
+    if len(bad_rows):
+        np.minimum.at(first_bad, group[bad_rows], bad_rows)
+    clean = np.arange(n) < first_bad[group]
+    admitted[clean] = True
+    claimed_clean = running  # claim after each clean row
+    tail = np.flatnonzero(~clean)
+    claim = {}
+    for i in tail:
+        g = group[i]
+        if g not in claim:
+            start = first_bad[g]
+            claim[g] = claimed_clean[start - 1] if start > first_row[g] else base[g]
+        if qty[i] <= opening[i] - claim[g]:
+            admitted[i] = True
+            claim[g] += qty[i]
+    last = group[-1]
+    if last in claim:
+        end_claim = claim[last]
+    else:
+        end_claim = running[-1]
+    return admitted, (carts[-1], products[-1], int(end_claim))
+
+
 def _fold_admissions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold sorted requests of each (cart_id, product_id) group; state spans batch edges."""
-    last_cart, last_product, claimed = None, None, 0
+    """Fold sorted requests of each (cart_id, product_id) group; the claim spans batches."""
+    carry = None
     for batch in batches:
         carts = batch["cart_id"].to_numpy()
-        products = batch["product_id"].to_numpy()
-        qty = batch["qty"].to_numpy()
-        opening = batch["_opening"].to_numpy()
-        admitted = np.zeros(len(batch), dtype=bool)
-        for i in range(len(batch)):
-            cart, product = carts[i], products[i]
-            if cart != last_cart or product != last_product:
-                last_cart, last_product, claimed = cart, product, 0
-            q = qty[i]
-            if q <= opening[i] - claimed:
-                admitted[i] = True
-                claimed += q
+        admitted, carry = _fold_batch(carts, batch["product_id"].to_numpy(),
+                                      batch["qty"].to_numpy(dtype=np.int64),
+                                      batch["_opening"].to_numpy(dtype=np.int64), carry)
         yield pd.DataFrame({"cart_id": carts, "seq": batch["seq"].to_numpy(), "admitted": admitted})
 
 
