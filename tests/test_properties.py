@@ -125,9 +125,9 @@ def test_sketches_stay_within_their_bounds(spark, mid_root, duck_mid):
             assert below - 0.01 * n <= q * n <= upto + 0.01 * n
 
 
-def test_identity_clusters_equal_a_brute_force_union_find(spark, mid_root, duck_mid):
-    got = identity.customer_identity_clusters(inputs.registry(spark, mid_root)).collect()
-    reg = duck_mid.execute("SELECT row_pos, customer_id, tax_id, phone, name FROM customer_registry").fetchall()
+def _clusters_by_hand(duck) -> dict:
+    """row_pos -> (cluster_id, cluster_size) by union-find over the linking keys."""
+    reg = duck.execute("SELECT row_pos, customer_id, tax_id, phone, name FROM customer_registry").fetchall()
     parent: dict = {}
 
     def find(x):
@@ -149,11 +149,33 @@ def test_identity_clusters_equal_a_brute_force_union_find(spark, mid_root, duck_
     members: dict = {}
     for row_pos, cid, *_ in reg:
         members.setdefault(find(("row", row_pos)), []).append(cid)
-    expected = {row_pos: (min(members[find(("row", row_pos))]), len(members[find(("row", row_pos))]))
-                for row_pos, *_ in reg}
+    return {row_pos: (min(members[find(("row", row_pos))]), len(members[find(("row", row_pos))]), cid)
+            for row_pos, cid, *_ in reg}
+
+
+def test_identity_clusters_equal_a_brute_force_union_find(spark, mid_root, duck_mid):
+    got = identity.customer_identity_clusters(inputs.registry(spark, mid_root)).collect()
+    expected = {k: v[:2] for k, v in _clusters_by_hand(duck_mid).items()}
     assert {r.row_pos: (r.cluster_id, r.cluster_size) for r in got} == expected
 
 
+def test_merge_preview_totals_each_cluster(spark, small_root, duck_small):
+    from vitrine.plans import mining
+    clusters = _clusters_by_hand(duck_small)
+    revenue = dict(duck_small.execute(f"WITH {LINES_CTE} SELECT customer_id, coalesce(sum(total), 0) "
+                                      f"FROM lines GROUP BY 1").fetchall())
+    expected: dict = {}
+    for cluster_id, size, cid in clusters.values():
+        if size > 1:
+            rows, ids = expected.get(cluster_id, (0, set()))
+            expected[cluster_id] = (rows + 1, ids | {cid})
+    got = {r.cluster_id: r for r in mining.customer_merge_preview(spark, small_root).collect()}
+    assert set(got) == set(expected)
+    for cluster_id, (rows, ids) in expected.items():
+        assert (got[cluster_id].n_rows, got[cluster_id].n_ids) == (rows, len(ids))
+        assert got[cluster_id].revenue == sum((revenue.get(i, Decimal(0)) for i in ids), Decimal(0))
+
+
 def _split(spark, root, cutoff):
     lines = inputs.lines(spark, root)
     return lines.where(F.col("sold_at") < cutoff), lines.where(F.col("sold_at") >= cutoff)

@@ -308,3 +308,18 @@ def person_type_mix(lines: DataFrame, registry: DataFrame) -> DataFrame:
                 revenue("_rev").alias("revenue")))
     total = lines.select(revenue().alias("all")).scalar()
     return mix.withColumn("share", F.when(total != 0, F.col("revenue").cast("double") / total.cast("double")))
+
+
+def occasion_category_revenue(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Revenue, units and sales per folded sale occasion and product category, to plan
+    seasonal displays per party theme. Lines are first reduced per (occasion, sale,
+    product), so the category join sees at most one row per product of each sale."""
+    per_product = (lines.groupBy(theme_key("theme").alias("theme_key"), "sale_id", "product_id")
+                   .agg(units().alias("units"), revenue().alias("revenue")))
+    categories = first_rows(catalog.select("product_id", "row_pos", "category"), "product_id") \
+        .select("product_id", "category")
+    return (per_product.join(categories, "product_id", "left")
+            .groupBy("theme_key", "category")
+            .agg(F.countDistinct("sale_id").alias("n_sales"),
+                 units("units").alias("units"),
+                 revenue("revenue").alias("revenue")))

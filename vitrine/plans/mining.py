@@ -105,3 +105,9 @@ SELECT s.product_id, s.price AS list_price, s.edited_at AS valid_from,
        coalesce(lead(s.edited_at) OVER (PARTITION BY s.product_id ORDER BY s.edited_at NULLS FIRST,
                                         s.change_seq NULLS FIRST), d.del_at) IS NULL AS is_current
 FROM starts s LEFT JOIN d USING (product_id)"""
+
+
+def customer_merge_preview(spark: SparkSession, root: str) -> DataFrame:
+    """Per probable duplicate customer cluster: the rows, ids and sales a merge would combine."""
+    clusters = identity.customer_identity_clusters(inputs.registry(spark, root))
+    return identity.customer_merge_preview(clusters, inputs.lines(spark, root))

@@ -275,3 +275,19 @@ SELECT person_type, count(DISTINCT customer_id) AS n_customers, count(DISTINCT s
        CASE WHEN (SELECT sum(total) FROM lines) <> 0
             THEN coalesce(sum(total), 0)::DOUBLE / (SELECT sum(total) FROM lines)::DOUBLE END AS share
 FROM typed GROUP BY 1"""
+
+
+def occasion_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, units and sales per folded sale occasion and product category."""
+    return sa.occasion_category_revenue(inputs.lines(spark, root), inputs.catalog(spark, root))
+
+
+OCCASION_CATEGORY_REVENUE_SQL = f"""WITH {LINES_CTE}, {FIRST_PRODUCT_CTE},
+keyed AS (
+  SELECT *, nullif(strip_accents(lower(trim(regexp_replace(theme, '\\s+', ' ', 'g')))), '') AS theme_key
+  FROM lines
+)
+SELECT k.theme_key, p.category, count(DISTINCT k.sale_id) AS n_sales,
+       CAST(coalesce(sum(k.qty), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(k.total), 0) AS DECIMAL(38,6)) AS revenue
+FROM keyed k LEFT JOIN first_product p USING (product_id) GROUP BY 1, 2"""

@@ -39,6 +39,20 @@ class FileSystem:
         self._fs(path).create(self._path(path), True).close()
 
 
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write a whole table to a new folder: Parquet, or the shop's ';' CSV dialect.
+
+    The folder must not exist, so a table being read is never written over.
+    """
+    if fmt == "csv":
+        from vitrine.sources.csv_dialect import write_csv
+        write_csv(df, path)
+    elif fmt == "parquet":
+        df.write.mode("errorifexists").parquet(path)
+    else:
+        raise ValueError(f"unknown table format {fmt!r}")
+
+
 class TableStore:
     """Named tables, each a sequence of committed versions under ``root``."""
 
