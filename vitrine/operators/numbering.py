@@ -54,37 +54,29 @@ def consecutive_ids(df: DataFrame, order: list[Column], start: Column, name: str
             .drop("_pos"))
 
 
-def value_ranks(df: DataFrame, value: str, name: str, descending: bool = False,
-                buckets: int | None = None) -> DataFrame:
-    """One row per distinct numeric ``value`` with ``name`` = 1 + the number of rows of ``df``
-    whose value is ordered strictly before it (SQL ``rank()``, ties sharing the lowest rank).
+def value_ranks(df: DataFrame, value: str, name: str, descending: bool = False) -> DataFrame:
+    """One row per distinct ``value`` with ``name`` = 1 + the number of rows of ``df`` whose
+    value is ordered strictly before it (SQL ``rank()``, ties sharing the lowest rank).
+    Null values get no rank.
 
     Rows are first counted per value with a partial aggregate, so a value shared by many
-    rows costs one row per task. Distinct values are then cut into equal-width value ranges
-    between the minimum and the maximum -- a pure function of the value, so every
-    evaluation cuts them the same way. Each range is summed in its own task, and ranges are
-    offset by the totals of the earlier ranges (a table with one row per range). Null values
-    get no rank.
+    rows costs one row per task. The distinct values are range-partitioned -- the ranges
+    come from a sample, so they hold similar numbers of values even when the values are
+    heavily skewed -- and checkpointed, so the per-range sums and the range totals see the
+    same ranges. Ranges are offset by the totals of the earlier ranges.
     """
-    n = buckets or 4 * _parts(df)
+    order = F.col(value).desc() if descending else F.col(value).asc()
     hist = (df.where(F.col(value).isNotNull()).groupBy(value)
             .agg(F.count(F.lit(1)).alias("_w")))
-    as_double = F.col(value).cast("double")
-    lo = hist.select(F.min(as_double)).scalar()
-    hi = hist.select(F.max(as_double)).scalar()
-    span = F.greatest(hi - lo, F.lit(1e-300))
-    bucket = F.least(F.floor((as_double - lo) / span * n), F.lit(n - 1)).cast("int")
-    if descending:
-        bucket = F.lit(n - 1) - bucket
-    order = F.col(value).desc() if descending else F.col(value).asc()
-    ranged = hist.withColumn("_b", bucket)
-    before = Window.partitionBy("_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = checkpointed(hist.repartitionByRange(_parts(df), order)
+                          .withColumn("_part", F.spark_partition_id()))
+    before = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_before", F.coalesce(F.sum("_w").over(before), F.lit(0)))
-    totals = ranged.groupBy("_b").agg(F.sum("_w").alias("_t"))
-    # One row per value range, at most ``n``: bounded, so an ordered window and a broadcast are safe.
-    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_b", F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_off"))
-    return (local.join(F.broadcast(offsets), "_b")
+    totals = ranged.groupBy("_part").agg(F.sum("_w").alias("_t"))
+    # One row per range partition: bounded, so an ordered window and a broadcast are safe.
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_off"))
+    return (local.join(F.broadcast(offsets), "_part")
             .select(value, (F.col("_off") + F.col("_before") + 1).cast("bigint").alias(name)))
 
 

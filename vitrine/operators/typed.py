@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.parsing import (active_flag, money2, money6, percent2, read_price,
                                        read_whole, sale_time, whole_id)
-from vitrine.sources.raw import CATALOG_COLUMNS, LEDGER_COLUMNS, REGISTRY_COLUMNS
+from vitrine.sources.raw import REGISTRY_COLUMNS
 
 # Pass-through text columns of the catalog, kept unchanged by typing.
 CATALOG_PASS_THROUGH = ("image", "notes", "extra_code", "category", "subcategory", "unit",
@@ -54,11 +54,6 @@ def typed_registry(raw: DataFrame) -> DataFrame:
     )
 
 
-def raw_catalog(raw: DataFrame) -> DataFrame:
-    """The raw catalog columns in file order (used when storing edited catalogs)."""
-    return raw.select(*CATALOG_COLUMNS)
-
-
 def type_ledger(raw: DataFrame) -> DataFrame:
     """Type ledger rows: sale time parsed, money rounded to exact decimals, text unchanged."""
     return raw.select(
@@ -106,7 +101,3 @@ def first_rows(df: DataFrame, key: str, order: str = "row_pos") -> DataFrame:
               .groupBy(key)
               .agg(F.min_by(F.struct(*others), F.col(order)).alias("_first")))
     return picked.select(key, *[F.col("_first")[c].alias(c) for c in others]).select(*df.columns)
-
-
-def ledger_columns() -> tuple[str, ...]:
-    return LEDGER_COLUMNS

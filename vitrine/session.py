@@ -78,8 +78,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     root = checkpoint_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    try:
+        context = spark.sparkContext
+    except Exception:  # Spark Connect: the server applies spark.checkpoint.dir itself
+        context = None
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return df.checkpoint()
 
 

@@ -41,15 +41,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table. Column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(root, name))
 
-
-class Tables:
-    """Lazy access to the raw tables under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_TABLES:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)

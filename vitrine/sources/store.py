@@ -35,9 +35,6 @@ class FileSystem:
         return [status.getPath().getName() for status in self._fs(path).listStatus(self._path(path))
                 if status.isDirectory()]
 
-    def touch(self, path: str) -> None:
-        self._fs(path).create(self._path(path), True).close()
-
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a whole table to a new folder: Parquet, or the shop's ';' CSV dialect.
