@@ -54,30 +54,35 @@ def consecutive_ids(df: DataFrame, order: list[Column], start: Column, name: str
             .drop("_pos"))
 
 
-def value_ranks(df: DataFrame, value: str, name: str, descending: bool = False) -> DataFrame:
-    """One row per distinct ``value`` with ``name`` = 1 + the number of rows of ``df`` whose
-    value is ordered strictly before it (SQL ``rank()``, ties sharing the lowest rank).
+def value_ranks(df: DataFrame, value: str, name: str, descending: bool = False,
+                group: str | None = None) -> DataFrame:
+    """One row per distinct ``value`` (per ``group`` when given) with ``name`` = 1 + the
+    number of rows of ``df`` in the same group whose value is ordered strictly before it
+    (SQL ``rank()``, ties sharing the lowest rank), and ``_w``, the rows holding the value.
     Null values get no rank.
 
     Rows are first counted per value with a partial aggregate, so a value shared by many
-    rows costs one row per task. The distinct values are range-partitioned -- the ranges
-    come from a sample, so they hold similar numbers of values even when the values are
-    heavily skewed -- and checkpointed, so the per-range sums and the range totals see the
-    same ranges. Ranges are offset by the totals of the earlier ranges.
+    rows costs one row per task. The distinct values are range-partitioned on (group,
+    value) -- ranges come from a sample, so they hold similar numbers of values even when a
+    group or the values are heavily skewed -- and checkpointed, so the per-range sums and
+    the range totals see the same ranges. Each range is summed in its own task and offset
+    by the totals of the same group in earlier ranges.
     """
+    keys = [group] if group else []
     order = F.col(value).desc() if descending else F.col(value).asc()
-    hist = (df.where(F.col(value).isNotNull()).groupBy(value)
+    hist = (df.where(F.col(value).isNotNull()).groupBy(*keys, value)
             .agg(F.count(F.lit(1)).alias("_w")))
-    ranged = checkpointed(hist.repartitionByRange(_parts(df), order)
+    ranged = checkpointed(hist.repartitionByRange(_parts(df), *[F.col(k) for k in keys], order)
                           .withColumn("_part", F.spark_partition_id()))
-    before = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("_part", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_before", F.coalesce(F.sum("_w").over(before), F.lit(0)))
-    totals = ranged.groupBy("_part").agg(F.sum("_w").alias("_t"))
-    # One row per range partition: bounded, so an ordered window and a broadcast are safe.
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_part", F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_off"))
-    return (local.join(F.broadcast(offsets), "_part")
-            .select(value, (F.col("_off") + F.col("_before") + 1).cast("bigint").alias(name)))
+    totals = ranged.groupBy("_part", *keys).agg(F.sum("_w").alias("_t"))
+    # One row per range and group in it: a group spans few ranges, so each group's window is
+    # short; without groups the table has one row per range, bounded, and is broadcast.
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *keys, F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_off"))
+    joined = local.join(offsets if group else F.broadcast(offsets), ["_part", *keys])
+    return joined.select(*keys, value, "_w", (F.col("_off") + F.col("_before") + 1).cast("bigint").alias(name))
 
 
 def rank_min(df: DataFrame, value: str, name: str, descending: bool = False) -> DataFrame:
@@ -86,5 +91,5 @@ def rank_min(df: DataFrame, value: str, name: str, descending: bool = False) ->
     ``df`` is read twice (for the ranks and for the join back), so it is checkpointed once.
     """
     df = checkpointed(df)
-    ranks = value_ranks(df.select(value), value, name, descending)
+    ranks = value_ranks(df.select(value), value, name, descending).drop("_w")
     return df.join(ranks.withColumnRenamed(value, "_v"), F.col(value) == F.col("_v"), "left").drop("_v")

@@ -64,25 +64,21 @@ def per_sale(lines: DataFrame) -> DataFrame:
 def exact_median(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
     """The median of ``value`` per ``group``, interpolating between the two middle values.
 
-    Values are first counted per (group, value) with a partial aggregate; cumulative
-    counts are then taken over the distinct values of each group (a sorted, spillable
-    window), so no group's values are ever held in memory at once.
+    Values are counted per (group, value) with a partial aggregate and ranked within their
+    group over sampled ranges (:func:`numbering.value_ranks`), so a large group is spread
+    over many tasks and no group's values are held in one place.
     """
-    counted = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(group).orderBy(value)
-    ranged = (counted
-              .withColumn("_hi", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("_n", F.sum("_c").over(Window.partitionBy(group)))
-              .withColumn("_lo", F.col("_hi") - F.col("_c")))
+    ranked = value_ranks(df, value, "_rank", group=group)
+    sizes = ranked.groupBy(group).agg(F.sum("_w").alias("_n"))
     # 0-based ranks of the two middle values: floor and ceil of (n - 1) / 2.
     lo_rank = F.floor((F.col("_n") - 1) / 2)
     hi_rank = F.ceil((F.col("_n") - 1) / 2)
-    marked = ranged.select(
+    first, last = F.col("_rank") - 1, F.col("_rank") - 1 + F.col("_w")
+    marked = ranked.join(sizes, group).select(
         group,
-        F.when((F.col("_lo") <= lo_rank) & (lo_rank < F.col("_hi")), F.col(value).cast("double")).alias("_a"),
-        F.when((F.col("_lo") <= hi_rank) & (hi_rank < F.col("_hi")), F.col(value).cast("double")).alias("_b"))
-    return (marked.groupBy(group)
-            .agg(((F.max("_a") + F.max("_b")) / 2).alias(name)))
+        F.when((first <= lo_rank) & (lo_rank < last), F.col(value).cast("double")).alias("_a"),
+        F.when((first <= hi_rank) & (hi_rank < last), F.col(value).cast("double")).alias("_b"))
+    return marked.groupBy(group).agg(((F.max("_a") + F.max("_b")) / 2).alias(name))
 
 
 def basket_stats(lines: DataFrame) -> DataFrame:
@@ -177,7 +173,7 @@ def rfm_scores(lines: DataFrame) -> DataFrame:
     n = per_customer.select(F.count(F.lit(1))).scalar()
     scored = per_customer
     for measure, rank_col in (("recency_days", "_rr"), ("frequency", "_fr"), ("monetary", "_mr")):
-        scored = scored.join(value_ranks(per_customer, measure, rank_col), measure)
+        scored = scored.join(value_ranks(per_customer, measure, rank_col).drop("_w"), measure)
 
     def score(rank_col: str) -> F.Column:
         return (F.lit(1) + F.floor(F.lit(5) * (F.col(rank_col) - 1) / n)).cast("int")
