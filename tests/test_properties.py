@@ -142,8 +142,8 @@ def _clusters_by_hand(duck) -> dict:
         keys += [f"tax:{digits}"] if len(digits) >= 11 else []
         digits = re.sub(r"[^0-9]", "", phone or "")
         keys += [f"phone:{digits}"] if len(digits) >= 10 else []
-        folded = " ".join(name.split()).lower() if name is not None else ""
-        keys += [f"name:{folded}"] if folded and folded != "cliente balcão" else []
+        folded = " ".join(name.split()).lower() if name is not None else None
+        keys += [f"name:{folded}"] if folded is not None and folded != "cliente balcão" else []
         for key in keys:
             parent[find(("row", row_pos))] = find(("key", key))
     members: dict = {}

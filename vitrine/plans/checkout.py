@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from vitrine.operators import carts as cart_ops
 from vitrine.operators import checkout as ops
 from vitrine.plans import inputs
-from vitrine.session import work_dir
+from vitrine.session import checkpointed, work_dir
 from vitrine.sources.store import FileSystem
 
 _SUCCESS = "_SUCCESS"
@@ -106,7 +106,8 @@ class CheckoutStore:
         added = self.new_lines()
         if added is not None:
             pending = pending.join(added.select("cart_id").distinct(), "cart_id", "left_anti")
-        lines = cart_ops.cart_lines(requests, edits, catalog)
+        # The cart lines feed both the choice of checking-out carts and the ledger lines.
+        lines = checkpointed(cart_ops.cart_lines(requests, edits, catalog))
         numbered = ops.checkout_lines(pending, lines, registry, self.sale_ids(), keep_cart=True)
         run_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         lines_path = f"{self._run_dir(run_id)}/lines"
