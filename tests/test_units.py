@@ -346,3 +346,16 @@ def test_admission_in_spark_with_tiny_batches(spark):
     ordered = sorted(reqs, key=lambda r: (r["cart_id"], r["seq"]))
     expected = _fold_by_hand([(r["cart_id"], r["product_id"], r["qty"], stock[r["product_id"]]) for r in ordered])
     assert [got[(r["cart_id"], r["seq"])] for r in ordered] == expected
+
+
+def test_time_differences_ignore_the_session_clock_change(spark):
+    from vitrine.operators.audit import late_lines
+    # Made-up sale across the night the clocks moved forward in Sao Paulo (2018-11-04).
+    line = {"sale_id": 1, "customer_id": 2, "product_id": 3, "qty": 1, "unit_price": 1.0,
+            "sold_at": "03/11/2018 23:30:00", "written_at": dt.datetime(2018, 11, 5, 1, 30)}
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        late = late_lines(ledger_lines(rows.ledger(spark, [line]))).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r.delay_hours for r in late] == [26.0]

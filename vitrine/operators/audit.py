@@ -36,8 +36,8 @@ def orphan_lines(lines: DataFrame, registry: DataFrame, catalog: DataFrame) -> D
 
 def late_lines(lines: DataFrame, hours: int = 24) -> DataFrame:
     """Lines written to the ledger more than ``hours`` hours after their sale."""
-    delay_seconds = (F.unix_micros(F.col("written_at").cast("timestamp")) -
-                     F.unix_micros(F.col("sold_at").cast("timestamp"))) / F.lit(1e6)
+    # Differences of wall-clock times, free of any session time zone and its clock changes.
+    delay_seconds = F.timestamp_diff("MICROSECOND", F.col("sold_at"), F.col("written_at")) / F.lit(1e6)
     return (lines.select("sale_id", "line_no", "sold_at", "written_at",
                          (delay_seconds / F.lit(3600.0)).alias("delay_hours"))
             .where(F.col("written_at") > F.col("sold_at") + F.expr(f"INTERVAL {int(hours)} HOURS")))

@@ -222,8 +222,8 @@ def purchase_intervals(lines: DataFrame) -> DataFrame:
                                       F.col("sale_id").asc()], "_pos")
     previous = placed.select(F.col("customer_id").alias("_pc"), F.col("sale_id").alias("prev_sale_id"),
                              F.col("sold_at").alias("_prev_at"), (F.col("_pos") + 1).alias("_next"))
-    gap_seconds = (F.unix_seconds(F.col("sold_at").cast("timestamp")) -
-                   F.unix_seconds(F.col("_prev_at").cast("timestamp")))
+    # Differences of wall-clock times, free of any session time zone and its clock changes.
+    gap_seconds = F.timestamp_diff("SECOND", F.col("_prev_at"), F.col("sold_at"))
     return (placed.join(previous, (F.col("_pos") == F.col("_next")) & (F.col("customer_id") == F.col("_pc")))
             .select("customer_id", "sale_id", "prev_sale_id", (gap_seconds / F.lit(86400.0)).alias("gap_days")))
 

@@ -84,10 +84,21 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir)
 
 
+def _epoch() -> F.Column:
+    """The start of wall-clock time, for moving between wall-clock and instant timestamps."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def _event_time(col: str) -> F.Column:
-    """Watermarks need a ``timestamp`` column; the session runs in UTC, so the cast keeps
-    the wall-clock time of the ``timestamp_ntz`` value."""
-    return F.col(col).cast("timestamp")
+    """Watermarks and windows need a ``timestamp`` (an instant). This is the instant whose
+    UTC wall-clock reading equals the ``timestamp_ntz`` value, whatever the session's time
+    zone, so hour and day windows follow the shop's wall clock across clock changes."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), F.col(col)))
+
+
+def _wall_time(col: str) -> F.Column:
+    """The wall-clock ``timestamp_ntz`` of an instant made by :func:`_event_time`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(F.col(col)), _epoch())
 
 
 def _update_log(path: str):
@@ -157,8 +168,8 @@ def hourly_revenue(stream: DataFrame, log_dir: str, checkpoint_dir: str,
     updates = (counted.groupBy(F.window("_sold", "1 hour").alias("w"))
                .agg(F.count(F.lit(1)).alias("n_lines"),
                     F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(38,6)").alias("revenue"))
-               .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                       F.col("w.end").cast("timestamp_ntz").alias("window_end"), "n_lines", "revenue"))
+               .select(_wall_time("w.start").alias("window_start"),
+                       _wall_time("w.end").alias("window_end"), "n_lines", "revenue"))
     return _start_logged(updates, log_dir, checkpoint_dir)
 
 
@@ -185,7 +196,7 @@ def daily_product_units(stream: DataFrame, log_dir: str, checkpoint_dir: str,
     updates = (counted.groupBy(F.window("_sold", "1 day").alias("w"), "product_id")
                .agg(F.count(F.lit(1)).alias("n_lines"),
                     F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("units"))
-               .select(F.to_date(F.col("w.start").cast("timestamp_ntz")).alias("day"), "product_id", "n_lines", "units"))
+               .select(F.to_date(_wall_time("w.start")).alias("day"), "product_id", "n_lines", "units"))
     return _start_logged(updates, log_dir, checkpoint_dir)
 
 
