@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -244,6 +244,16 @@ def cart_lines(requests: DataFrame, edits: DataFrame, catalog: DataFrame) -> Dat
 
 
 def line_numbers(lines: DataFrame) -> DataFrame:
-    """``line_no``: the rank of ``seq`` within each cart (a streaming window per cart)."""
-    return lines.withColumn("line_no", F.row_number().over(Window.partitionBy("cart_id").orderBy("seq"))
-                            .cast("int"))
+    """``line_no``: the rank of ``seq`` within each cart.
+
+    Lines get global positions in (cart_id, seq) order; a line's number is its position
+    minus the first position of its cart, plus 1. Range partitioning spreads even a cart
+    with a large share of all lines over many tasks, where a window per cart would not.
+    """
+    from vitrine.operators.numbering import global_positions
+
+    placed = global_positions(lines, [F.col("cart_id").asc(), F.col("seq").asc()], "_pos")
+    starts = placed.groupBy(F.col("cart_id").alias("_cart")).agg(F.min("_pos").alias("_start"))
+    return (placed.join(starts, F.col("cart_id") == F.col("_cart"))
+            .withColumn("line_no", (F.col("_pos") - F.col("_start") + 1).cast("int"))
+            .drop("_pos", "_cart", "_start"))
