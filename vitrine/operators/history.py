@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.parsing import read_price
 from vitrine.operators.master_data import normalized_changes
+from vitrine.operators.numbering import shifted
 from vitrine.operators.typed import first_rows
 
 
@@ -18,13 +19,14 @@ def product_price_history(catalog: DataFrame, edits: DataFrame) -> DataFrame:
     from the price before it starts a new interval; a delete ends the last interval and
     every later change of the product is ignored. Since the current price is always that of
     the latest readable update, "different from the current price" is a comparison with the
-    previous event's price, so a ``lag`` over each product's changes is enough.
+    previous event's price. Previous and next events come from global positions
+    (:func:`numbering.shifted`), so a product with a large share of all edits is spread
+    over many tasks.
     """
     first = first_rows(catalog.select("product_id", "row_pos", "list_price"), "product_id") \
         .select("product_id", "list_price")
     feed = (normalized_changes(edits).join(first.select("product_id"), "product_id", "left_semi")
             .select("product_id", "op", "edited_at", "change_seq", read_price("list_price").alias("price")))
-    order = [F.col("edited_at").asc(), F.col("change_seq").asc()]
     first_delete = (feed.where(F.col("op") == "delete").groupBy("product_id")
                     .agg(F.min(F.struct("edited_at", "change_seq")).alias("_del")))
     live = (feed.join(first_delete, "product_id", "left")
@@ -36,16 +38,15 @@ def product_price_history(catalog: DataFrame, edits: DataFrame) -> DataFrame:
               .unionByName(updates.select("product_id", "price", F.col("edited_at").cast("timestamp_ntz"),
                                           "change_seq")))
     # The opening price sorts first: its null edited_at comes before every change.
-    w = Window.partitionBy("product_id").orderBy(F.col("edited_at").asc_nulls_first(),
-                                                 F.col("change_seq").asc_nulls_first())
-    starts = (events.withColumn("_prev", F.lag("price").over(w))
-              .withColumn("_first", F.row_number().over(w) == 1)
-              .where(F.col("_first") | ~F.col("price").eqNullSafe(F.col("_prev"))))
+    order = [F.col("edited_at").asc_nulls_first(), F.col("change_seq").asc_nulls_first()]
+    marked = events.withColumn("present", F.lit(True))
+    with_prev = shifted(marked, "product_id", order, ["price", "present"], -1, "_prev_")
+    starts = (with_prev.where(F.col("_prev_present").isNull() | ~F.col("price").eqNullSafe(F.col("_prev_price")))
+              .select("product_id", "price", "edited_at", "change_seq"))
+    with_next = shifted(starts, "product_id", order, ["edited_at"], 1, "_next_")
     ends = first_delete.select("product_id", F.col("_del.edited_at").cast("timestamp_ntz").alias("_deleted"))
-    w2 = Window.partitionBy("product_id").orderBy(F.col("edited_at").asc_nulls_first(),
-                                                  F.col("change_seq").asc_nulls_first())
-    return (starts.join(ends, "product_id", "left")
-            .withColumn("valid_to", F.coalesce(F.lead("edited_at").over(w2), F.col("_deleted")))
+    return (with_next.join(ends, "product_id", "left")
+            .withColumn("valid_to", F.coalesce(F.col("_next_edited_at"), F.col("_deleted")))
             .select("product_id", F.col("price").cast("decimal(18,2)").alias("list_price"),
                     F.col("edited_at").alias("valid_from"), "valid_to",
                     F.col("valid_to").isNull().alias("is_current")))

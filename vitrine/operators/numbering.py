@@ -93,3 +93,19 @@ def rank_min(df: DataFrame, value: str, name: str, descending: bool = False) ->
     df = checkpointed(df)
     ranks = value_ranks(df.select(value), value, name, descending).drop("_w")
     return df.join(ranks.withColumnRenamed(value, "_v"), F.col(value) == F.col("_v"), "left").drop("_v")
+
+
+def shifted(df: DataFrame, key: str, order: list[Column], cols: list[str], offset: int,
+            prefix: str) -> DataFrame:
+    """Add ``prefix + c`` for each of ``cols``: its value on the row ``offset`` places later
+    (1) or earlier (-1) within the same ``key``, in ``order``; null when there is none.
+
+    SQL's ``lead``/``lag`` over ``PARTITION BY key``, computed on global positions and an
+    equi-join on position, so a key holding a large share of the rows is spread over many
+    tasks instead of one window partition.
+    """
+    placed = global_positions(df, [F.col(key).asc(), *order], "_pos")
+    other = placed.select(F.col(key).alias("_key2"), (F.col("_pos") - offset).alias("_pos2"),
+                          *[F.col(c).alias(prefix + c) for c in cols])
+    return (placed.join(other, (F.col(key) == F.col("_key2")) & (F.col("_pos") == F.col("_pos2")), "left")
+            .drop("_key2", "_pos2", "_pos"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import theme_key
-from vitrine.operators.numbering import global_positions, value_ranks
+from vitrine.operators.numbering import shifted, value_ranks
 from vitrine.operators.typed import first_rows
 from vitrine.session import checkpointed
 
@@ -211,21 +211,18 @@ def monthly_cohort_retention(lines: DataFrame) -> DataFrame:
 def purchase_intervals(lines: DataFrame) -> DataFrame:
     """Days between each registered customer's consecutive sales, ordered by (sold_at, sale_id).
 
-    Sales get global positions in (customer_id, sold_at, sale_id) order, and each sale is
-    paired with the one at the previous position by an equi-join. Range partitioning splits
-    even a customer with a large share of all sales over many tasks, where a window per
-    customer would hold all of that customer's sales in one.
+    The previous sale comes from global positions (:func:`numbering.shifted`), so even a
+    customer with a large share of all sales is spread over many tasks.
     """
     sales = (registered_customers(lines)
              .groupBy("customer_id", "sale_id").agg(F.min("sold_at").alias("sold_at")))
-    placed = global_positions(sales, [F.col("customer_id").asc(), F.col("sold_at").asc(),
-                                      F.col("sale_id").asc()], "_pos")
-    previous = placed.select(F.col("customer_id").alias("_pc"), F.col("sale_id").alias("prev_sale_id"),
-                             F.col("sold_at").alias("_prev_at"), (F.col("_pos") + 1).alias("_next"))
+    paired = shifted(sales, "customer_id", [F.col("sold_at").asc(), F.col("sale_id").asc()],
+                     ["sale_id", "sold_at"], -1, "_prev_")
     # Differences of wall-clock times, free of any session time zone and its clock changes.
-    gap_seconds = F.timestamp_diff("SECOND", F.col("_prev_at"), F.col("sold_at"))
-    return (placed.join(previous, (F.col("_pos") == F.col("_next")) & (F.col("customer_id") == F.col("_pc")))
-            .select("customer_id", "sale_id", "prev_sale_id", (gap_seconds / F.lit(86400.0)).alias("gap_days")))
+    gap_seconds = F.timestamp_diff("SECOND", F.col("_prev_sold_at"), F.col("sold_at"))
+    return (paired.where(F.col("_prev_sale_id").isNotNull())
+            .select("customer_id", "sale_id", F.col("_prev_sale_id").alias("prev_sale_id"),
+                    (gap_seconds / F.lit(86400.0)).alias("gap_days")))
 
 
 def cumulative_monthly_revenue(lines: DataFrame) -> DataFrame:
