@@ -111,25 +111,60 @@ def _update_log(path: str):
     return write
 
 
+def _complete(fs: FileSystem, path: str, prefix: str) -> list[tuple[int, str]]:
+    """(number, folder) of every ``prefix=N`` folder under ``path`` with a complete attempt."""
+    found = []
+    for name in sorted(fs.list_dirs(path)):
+        if not name.startswith(f"{prefix}="):
+            continue
+        attempts = sorted(a for a in fs.list_dirs(f"{path}/{name}")
+                          if fs.exists(f"{path}/{name}/{a}/_SUCCESS"))
+        if attempts:
+            found.append((int(name.split("=", 1)[1]), f"{path}/{name}/{attempts[0]}"))
+    return found
+
+
 def read_update_log(spark: SparkSession, path: str, key: list[str], schema: T.StructType) -> DataFrame:
     """The current rows of an update log: for each key, its row from the latest epoch.
 
-    Only attempts with a ``_SUCCESS`` marker count, one per epoch. All of them are read in
-    one scan; the epoch comes from the folder names.
+    Reading starts from the newest complete compaction (see :func:`compact_update_log`) and
+    adds the epochs after it. Only attempts with a ``_SUCCESS`` marker count, one per epoch;
+    all of them are read in one scan.
     """
     fs = FileSystem(spark)
-    complete = []
-    for epoch in sorted(fs.list_dirs(path)):
-        attempts = sorted(a for a in fs.list_dirs(f"{path}/{epoch}")
-                          if fs.exists(f"{path}/{epoch}/{a}/_SUCCESS"))
-        if attempts:
-            complete.append(f"{path}/{epoch}/{attempts[0]}")
-    if not complete:
+    compactions = _complete(fs, path, "compacted")
+    since = compactions[-1][0] if compactions else -1
+    epochs = [folder for number, folder in _complete(fs, path, "epoch") if number > since]
+    fields = schema.fieldNames()
+    frames = []
+    if compactions:
+        frames.append(spark.read.schema(schema).parquet(compactions[-1][1])
+                      .select(*fields, F.lit(since).cast("bigint").alias("_epoch")))
+    if epochs:
+        frames.append(spark.read.option("basePath", path).parquet(*epochs)
+                      .select(*fields, F.col("epoch").cast("bigint").alias("_epoch")))
+    if not frames:
         return spark.createDataFrame([], schema)
-    rows = (spark.read.option("basePath", path).parquet(*complete)
-            .select(*schema.fieldNames(), F.col("epoch").cast("bigint").alias("_epoch")))
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*schema.fieldNames()), "_epoch").alias("_row"))
-    return latest.select(*[F.col(f"_row.{c}").alias(c) for c in schema.fieldNames()])
+    rows = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*fields), "_epoch").alias("_row"))
+    return latest.select(*[F.col(f"_row.{c}").alias(c) for c in fields])
+
+
+def compact_update_log(spark: SparkSession, path: str, key: list[str], schema: T.StructType) -> int | None:
+    """Write the current rows of an update log as one compacted folder covering every
+    complete epoch so far, so readers no longer scan the older epochs. Returns the last
+    epoch covered, or None when there is nothing new to compact. Older folders are left in
+    place; they are no longer read.
+    """
+    fs = FileSystem(spark)
+    epochs = _complete(fs, path, "epoch")
+    compactions = _complete(fs, path, "compacted")
+    if not epochs or (compactions and compactions[-1][0] >= epochs[-1][0]):
+        return None
+    upto = epochs[-1][0]
+    current = read_update_log(spark, path, key, schema)
+    current.write.mode("errorifexists").parquet(f"{path}/compacted={upto:012d}/attempt={uuid.uuid4().hex[:12]}")
+    return upto
 
 
 def _start_logged(updates: DataFrame, log_dir: str, checkpoint_dir: str) -> StreamingQuery:
