@@ -142,8 +142,10 @@ def admit_cart_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Requests that cannot be admitted on their own (unknown or inactive product, null or
     non-positive quantity) are settled with plain expressions. The rest are hash-partitioned
-    on (cart_id, product_id), sorted, and folded in one streaming pass: each task keeps one
-    running claim, so memory does not grow with the size of a cart.
+    on (cart_id, product_id), sorted, and folded in one streaming pass over Arrow batches
+    (:func:`_fold_batch`): each task carries one running claim across batches, so memory
+    does not grow with the size of a cart, and only the rows after a group's first refusal
+    are decided one at a time.
     """
     facts = _product_facts(catalog)
     reqs = (resolved_requests(requests, catalog)
