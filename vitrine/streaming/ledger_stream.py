@@ -254,7 +254,8 @@ _MICRO = Decimal("0.000001")
 
 def _first_purchase(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep the earliest (sold_at, sale_id) sale of one customer and the sum of its lines'
-    totals, counting each line number once; an earlier sale replaces it."""
+    totals, counting each line number once; an earlier sale replaces it. Each chunk of the
+    customer's rows is handled with vectorised pandas, one chunk at a time."""
     if state.exists:
         sold_at, sale_id, micros, lines = state.get
         lines = set(lines)
@@ -262,17 +263,16 @@ def _first_purchase(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
         sold_at, sale_id, micros, lines = None, None, 0, set()
     changed = False
     for batch in batches:
-        batch = batch.sort_values(["sold_at", "sale_id", "line_no"])
-        for row in batch.itertuples(index=False):
-            row_key = (row.sold_at, row.sale_id)
-            amount = 0 if pd.isna(row.micros) else int(row.micros)
-            if sold_at is None or row_key < (sold_at, sale_id):
-                sold_at, sale_id, micros, lines = row.sold_at, row.sale_id, amount, {int(row.line_no)}
-                changed = True
-            elif row_key == (sold_at, sale_id) and int(row.line_no) not in lines:
-                micros += amount
-                lines.add(int(row.line_no))
-                changed = True
+        earliest = batch.sort_values(["sold_at", "sale_id"]).iloc[0]
+        if sold_at is None or (earliest.sold_at, earliest.sale_id) < (sold_at, sale_id):
+            sold_at, sale_id, micros, lines = earliest.sold_at, int(earliest.sale_id), 0, set()
+            changed = True
+        same = batch[(batch["sold_at"] == sold_at) & (batch["sale_id"] == sale_id)]
+        fresh = same[~same["line_no"].isin(lines)].drop_duplicates("line_no")
+        if len(fresh):
+            micros += int(fresh["micros"].fillna(0).sum())
+            lines.update(int(n) for n in fresh["line_no"])
+            changed = True
     if changed:
         state.update((sold_at, int(sale_id), int(micros), sorted(lines)))
         yield pd.DataFrame({"customer_id": [key[0]], "first_sale_id": [int(sale_id)],
