@@ -252,3 +252,26 @@ def test_shop_files_restore_every_row(spark, scale):
     assert set(report) == {"product_catalog", "customer_registry", "sale_ledger"}
     for row in report.values():
         assert row.rows_written == row.rows_read and row.mismatched_rows == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_snapshot_reads_back_every_value(spark, scale):
+    import os
+    from vitrine.plans import storage
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not os.path.exists(os.path.join(root, "sale_ledger.parquet")):
+        pytest.skip(f"no tables at {root}")
+    dest = f"{_scratch()}/snapshot"
+    manifest = {r.table_name: r.row_count for r in storage.export_snapshot(spark, root, dest).collect()}
+    for name in storage.SNAPSHOT_TABLES:
+        original = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+        back = csv_dialect.read_csv(spark, f"{dest}/{name}")
+        assert manifest[name] == original.count()
+        # Read-back text is cast to the original types; text columns treat null and empty alike.
+        def typed(df):
+            return df.select(*[F.coalesce(F.col(f.name), F.lit("")).alias(f.name)
+                               if f.dataType.simpleString() == "string"
+                               else F.col(f.name).cast(f.dataType).alias(f.name)
+                               for f in original.schema.fields])
+        before, after = typed(original), typed(back)
+        assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0

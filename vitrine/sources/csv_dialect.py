@@ -42,6 +42,9 @@ READ_OPTIONS = {
 WRITE_OPTIONS = {
     "sep": ";", "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "lineSep": "\n",
+    # Timestamps keep their microseconds (the default text format stops at milliseconds).
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
 
