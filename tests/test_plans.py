@@ -51,3 +51,35 @@ def test_monthly_layout_prunes_other_months(spark, small_root):
     expected = inputs.lines(spark, small_root).where(F.trunc("sold_at", "month") == F.lit(month)).count()
     assert one.count() == expected
     assert isinstance(month, dt.date)
+
+
+def _operators_below(plan: str, start: int) -> list[str]:
+    """Operator names on the lines after ``start``, in plan order."""
+    names = []
+    for line in plan.splitlines()[start + 1:]:
+        text = line.strip().lstrip(":+- ").strip()
+        if text:
+            names.append(text)
+    return names
+
+
+GLOBALLY_ORDERED = [(sales, "rfm_scores"), (sales, "basket_stats"), (sales, "purchase_intervals"),
+                    (sales, "top_products_by_revenue"), (report, "sales_report"),
+                    (catalog, "customer_names"), (catalog, "active_product_names")]
+
+
+@pytest.mark.parametrize("module,name", GLOBALLY_ORDERED, ids=[n for _, n in GLOBALLY_ORDERED])
+def test_windows_without_partitions_only_order_bounded_tables(spark, small_root, module, name):
+    df = getattr(module, name)(spark, small_root)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        text = line.strip().lstrip(":+- ")
+        if not text.startswith("Window [") or len(text.split("], [")) != 2:
+            continue
+        below = [op for op in _operators_below(plan, i)
+                 if not op.startswith(("Exchange SinglePartition", "Sort ", "AQEShuffleRead", "ShuffleQueryStage",
+                                       "Project ", "BroadcastHashJoin "))]
+        # Per-partition (or per-range) counts, or a top-k (joined to its names): bounded tables.
+        assert below[0].startswith(("HashAggregate(keys=[_part", "TakeOrderedAndProject")), below[0]
