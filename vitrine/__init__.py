@@ -11,6 +11,8 @@ that run over whole tables at once:
 * ``plans``     -- jobs that take ``(spark, root)``, read the tables under ``root`` and
   return a result DataFrame, writing versioned tables where the job stores data.
 * ``streaming`` -- Structured Streaming jobs over the ledger as an append stream.
+
+``python -m vitrine list`` names every job; ``python -m vitrine run JOB ROOT`` runs one.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
