@@ -275,3 +275,15 @@ def test_snapshot_reads_back_every_value(spark, scale):
                                for f in original.schema.fields])
         before, after = typed(original), typed(back)
         assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+
+
+def test_table_versions_never_overwrite_and_readers_see_the_latest(spark):
+    store = TableStore(spark, f"{_scratch()}/store")
+    assert store.read("t") is None
+    first = spark.createDataFrame([(1,)], "x int")
+    second = spark.createDataFrame([(2,), (3,)], "x int")
+    assert store.write(first, "t") == 1
+    assert store.write(second, "t") == 2
+    assert store.versions("t") == [1, 2]
+    assert sorted(r.x for r in store.read("t").collect()) == [2, 3]
+    assert [r.x for r in store.read("t", 1).collect()] == [1]

@@ -73,3 +73,16 @@ def test_ingested_ledger_keeps_one_row_per_line(spark):
     ls.ingest_ledger(ls.ledger_stream(spark, f"{base}/in/a*", 1), f"{base}/out", f"{base}/ckpt").awaitTermination()
     got = sorted((r.sale_id, r.line_no) for r in ls.read_ingested(spark, f"{base}/out").collect())
     assert got == [(7, 1), (7, 2)]
+
+
+def test_update_log_compaction_keeps_the_result(spark):
+    base = tempfile.mkdtemp(prefix="vitrine-stream-")
+    out, ckpt = f"{base}/out", f"{base}/ckpt"
+    assert ls.read_update_log(spark, out, ["window_start"], ls.HOURLY_SCHEMA).count() == 0
+    _arrive(spark, f"{base}/in/a1", [_line(1, 1, T0, T0 + dt.timedelta(seconds=5), 10.0)])
+    ls.hourly_revenue(ls.ledger_stream(spark, f"{base}/in/a*", 1), out, ckpt).awaitTermination()
+    before = sorted(tuple(r) for r in ls.read_update_log(spark, out, ["window_start"], ls.HOURLY_SCHEMA).collect())
+    assert ls.compact_update_log(spark, out, ["window_start"], ls.HOURLY_SCHEMA) is not None
+    assert ls.compact_update_log(spark, out, ["window_start"], ls.HOURLY_SCHEMA) is None
+    after = sorted(tuple(r) for r in ls.read_update_log(spark, out, ["window_start"], ls.HOURLY_SCHEMA).collect())
+    assert before == after and len(after) == 1
