@@ -12,7 +12,8 @@ millions of comparisons:
 
 * documents with equal sets are collapsed to one before anything is compared;
 * members of a band are first compared with a single member of it, which joins most groups;
-* only members that are still apart from others in their band are then compared with those.
+* only members that are still apart from others in their band are then compared with those,
+  many at a time and without writing out a pair.
 """
 
 from __future__ import annotations
@@ -36,7 +37,9 @@ SIMILAR_PERCENT = 75
 BANDS, BAND_SLOTS = 32, 4
 SLOTS = BANDS * BAND_SLOTS
 #: Members compared with one copy of a text in one task, before another task gets a copy.
-MEMBERS_PER_TASK = 512
+MEMBERS_PER_TASK = 128
+#: Documents that are compared with each other at a time.
+TILE = 256
 
 _SLOT_BITS = np.uint64(SLOTS.bit_length() - 1)
 _RANK_SHIFT = np.uint64(56)
@@ -147,19 +150,70 @@ def _alike(a: str, b: str):
     return 100 * F.least(a, b) >= SIMILAR_PERCENT * F.greatest(a, b)
 
 
-def _still_apart(members: DataFrame) -> DataFrame:
-    """All pairs in different components that share a band, smaller id first.
-
-    Only members outside the component of their band's smallest member are joined with the
-    band, so the size of a band that is one component does not matter.
-    """
-    major = members.groupBy("band").agg(F.min(F.struct("doc_id", "root")).alias("c"), F.min("root").alias("_a"),
+def _clusters_apart(members: DataFrame) -> DataFrame:
+    """The documents that share a band with one of another component. A cluster is all documents joined by such bands. Its strays are those
+    outside its most common component; only they can still have links to find."""
+    mixed = members.groupBy("band").agg(F.min("doc_id").alias("_first"), F.min("root").alias("_a"),
                                         F.max("root").alias("_b")).where("_a < _b")
-    split = members.join(major.select("band", F.col("c.root").alias("_major")), "band")
-    apart = split.where("root != _major").select("band", F.col("doc_id").alias("member"), F.col("root").alias("_root"),
-                                                 F.col("n_shingles").alias("_n"))
-    return (apart.join(split, "band").where((F.col("_root") != F.col("root")) & _alike("_n", "n_shingles"))
-            .select(F.least("doc_id", "member").alias("centre"), F.greatest("doc_id", "member").alias("member")).distinct())
+    shared = stored(members.join(mixed, "band").select("doc_id", "root", "_first").distinct(), "near-duplicates")
+    clusters = connected_components(shared, "doc_id", "_first").select(F.col("node").alias("doc_id"), F.col("root").alias("cluster"))
+    docs = stored(shared.select("doc_id", "root").distinct().join(clusters, "doc_id"), "near-duplicates")
+    sizes = (docs.groupBy("cluster", "root").agg(F.count(F.lit(1)).alias("_n"))
+             .groupBy("cluster").agg(F.max(F.struct("_n", "root")).alias("_most"), F.sum("_n").alias("_all")))
+    return docs.join(sizes, "cluster").select(
+        "doc_id", "root", "cluster", (F.col("root") != F.col("_most.root")).alias("stray"),
+        F.ceil((F.col("_all") - F.col("_most._n")) / TILE).cast("int").alias("stray_tiles"),
+        F.ceil(F.col("_all") / TILE).cast("int").alias("tiles"))
+
+
+def _tile_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links of strays to the members of a tile. Rows come sorted: a tile's members, then strays.
+
+    The members' sets are laid out as one list sorted by hash, so the sizes of a stray's
+    intersections with all of them are counted in one go."""
+    schema = pa.schema([("centre", pa.int64()), ("member", pa.int64())])
+    current, tile, index = None, [], None
+    for batch in slices(batches, "text"):
+        sets = shingle_sets(flat_text(batch.column("text")), SHINGLE_WORDS)
+        kept = []
+        for *key, stray, doc_id, root, runs in zip(*(batch.column(c).to_pylist() for c in (
+                "cluster", "i", "j", "stray", "doc_id", "root")), sets):
+            if key != current:
+                current, tile, index = key, [], None
+            if not stray:
+                tile.append((doc_id, root, runs))
+                continue
+            if index is None:
+                ids, roots, held = (list(x) for x in zip(*tile)) if tile else ([], [], [])
+                sizes = np.array([len(r) for r in held], np.int64)
+                hashes = np.concatenate([runs[:0], *held])
+                order = np.argsort(hashes, kind="stable")
+                index = np.array(ids), np.array(roots), sizes, hashes[order], np.repeat(np.arange(len(held)), sizes)[order]
+            ids, roots, sizes, hashes, owner = index
+            low, high = np.searchsorted(hashes, runs), np.searchsorted(hashes, runs, side="right")
+            counts = high - low
+            at = np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
+            shared = np.bincount(owner[at], minlength=len(ids))
+            near = np.flatnonzero((100 * shared >= SIMILAR_PERCENT * (sizes + len(runs) - shared)) & (roots != root))
+            # One link to each other component is enough to join them.
+            kept += [(int(ids[k]), doc_id) for k in near[np.unique(roots[near], return_index=True)[1]]]
+        yield pa.record_batch([pa.array([k[i] for k in kept], pa.int64()) for i in (0, 1)], schema=schema)
+
+
+def remaining_links(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between documents that share a band but are in different components so far.
+
+    Strays are compared with their whole cluster, ``TILE`` documents by ``TILE`` at a time, so
+    no pair is written out and a large cluster is spread over many tasks."""
+    docs = _clusters_apart(members)
+    tile = lambda parts: F.pmod(F.xxhash64("doc_id"), F.col(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    rows = (docs.withColumn("j", tile("tiles")).withColumn("i", every("stray_tiles")).withColumn("stray", F.lit(False))
+            .unionByName(docs.where("stray").withColumn("i", tile("stray_tiles")).withColumn("j", every("tiles"))))
+    n = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (rows.join(texts, "doc_id").select("cluster", "i", "j", "stray", "doc_id", "root", "text")
+            .repartition(n, "cluster", "i", "j").sortWithinPartitions("cluster", "i", "j", "stray")
+            .mapInArrow(_tile_links, "centre bigint, member bigint"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -185,7 +239,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     roots = stored(connected_components(links, "centre", "member"), "near-duplicates")
     settled = (members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                .withColumn("root", F.coalesce("root", "doc_id")))
-    more = confirmed_links(_still_apart(settled), texts)
+    more = remaining_links(settled, texts)
     roots = connected_components(links.union(more), "centre", "member")
 
     component = (classes.join(roots, F.col("first_id") == F.col("node"), "left")
