@@ -250,6 +250,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are the first of their group, with all their columns. Of rows
+    that repeat an id, one stays; rows without an id all stay."""
+    dropped = near_duplicate_groups(docs).where("NOT kept").select(F.col("doc_id").alias("_dropped")).distinct()
+    rest = docs.join(dropped, F.col("doc_id").cast("bigint") == F.col("_dropped"), "left_anti")
+    return rest.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(rest.where("doc_id IS NULL"))
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-copy groups over the whole corpus."""
     return near_duplicate_groups(corpus_table(spark, root, "documents"))

@@ -151,3 +151,13 @@ def mixed_words(docs: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """The mix of the whole corpus."""
     return mixed_words(corpus_table(spark, root, "documents"))
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with all their columns, each as often as the mix takes it."""
+    def sized(rows: DataFrame) -> DataFrame:
+        return rows.select(F.struct(*rows.columns).alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), "source", word_count().alias("size"))
+
+    plan = mix_plan(stored(sized(docs).drop("row"), "source-mix"))[1]
+    taken = copies_taken(sized(docs), plan).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
