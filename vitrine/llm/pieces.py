@@ -28,12 +28,19 @@ def flagged(data: np.ndarray, characters: str) -> np.ndarray:
     return out
 
 
-def piece_starts(texts: FlatText, space: str, alone: str = "") -> np.ndarray:
+_ASCII_LETTER = np.array([chr(k).isalpha() for k in range(128)] + [False] * 128)
+_ASCII_MARK = np.array([33 <= k < 127 and not chr(k).isalnum() for k in range(256)])
+
+
+def piece_starts(texts: FlatText, space: str, alone: str = "", marks: bool = False) -> np.ndarray:
     """Where pieces begin: at the first of several ``space`` characters, at and after each of
-    ``alone``, and at the start of every text that is not empty."""
+    ``alone``, with ``marks`` at punctuation after a letter (both in ASCII), and at the start of
+    every text that is not empty."""
     blank = flagged(texts.data, space)
     starts = blank.copy()
     starts[1:] &= ~blank[:-1]
+    if marks:
+        starts[1:] |= _ASCII_MARK[texts.data[1:]] & _ASCII_LETTER[texts.data[:-1]]
     if alone:
         own = flagged(texts.data, alone)
         starts |= own

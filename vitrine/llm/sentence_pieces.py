@@ -16,6 +16,7 @@ import codecs
 import hashlib
 import heapq
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -74,6 +75,8 @@ class SentencePieces:
         self.shown = np.frombuffer(b"".join(shown), np.uint8)
         self.shown_ends = np.concatenate([[0], np.cumsum([len(s) for s in shown])])
         self.cache = PieceCache(self.merge)
+        # Text can be cut between letters and punctuation if no piece holds both in that order.
+        self.marks = not any(re.search(r"[A-Za-z][!-/:-@\[-`{-~]", pieces[i]) for i in plain)
 
     def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and id of the piece that each pair of symbols joins into."""
@@ -151,7 +154,7 @@ class SentencePieces:
         column = pc.fill_null(column.cast(pa.large_string()), "")
         spaced = pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), column, pa.scalar("", pa.large_string()))
         texts = flat_text(pc.if_else(pc.equal(column, ""), column, spaced))
-        ids, lengths = self.cache(texts, piece_starts(texts, " " + MARK, alone="\n"))
+        ids, lengths = self.cache(texts, piece_starts(texts, " " + MARK, alone="\n", marks=self.marks))
         ends = np.cumsum(lengths)
         return np.insert(ids, np.column_stack([ends - lengths, ends]).ravel(), np.tile([self.begin, self.end], len(lengths))), lengths + 2
 

@@ -83,7 +83,7 @@ def unpack(words: np.ndarray, escapes: np.ndarray) -> np.ndarray:
 
 
 # White space as Unicode defines it. The tokenizer's own split never crosses from other
-# characters into white space, so text can be cut before each run of it.
+# characters into white space, nor from letters into punctuation, so text can be cut there.
 SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 
 
@@ -113,7 +113,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
         part = TaskContext.get().partitionId()
         for batch in slices(batches, "text"):
             texts = flat_text(batch.column("text"))
-            ids, lengths = encoder(texts, piece_starts(texts, SPACE))
+            ids, lengths = encoder(texts, piece_starts(texts, SPACE, marks=True))
             ids = np.insert(ids, np.cumsum(lengths), end_id)
             words, escapes = pack(ids)
             yield pa.record_batch([
