@@ -75,11 +75,25 @@ class FlatText:
         return self.spans(_IS_WORD[self.data])
 
     def hasher(self, fold_case: bool = False):
-        """A function of (starts, ends) giving the 64-bit hash of each span of bytes."""
-        up, down = _powers_up_to(len(self.data) + 1)
-        running = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum((_LOWER_WEIGHT if fold_case else _BYTE_WEIGHT)[self.data] * up[:len(self.data)], out=running[1:])
-        return lambda starts, ends: mix((running[ends] - running[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+        """A function of (starts, ends), disjoint spans in order, giving the hash of each."""
+        weights = _LOWER_WEIGHT if fold_case else _BYTE_WEIGHT
+
+        def hashes(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            out = np.zeros(len(starts), np.uint64)
+            # Running sums cover one stretch of spans at a time, whatever the size of the whole.
+            cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1
+            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(starts)]):
+                if a == b:
+                    continue
+                low, high = starts[a], ends[b - 1]
+                up, down = _powers_up_to(high - low + 1)
+                running = np.zeros(high - low + 1, np.uint64)
+                np.cumsum(weights[self.data[low:high]] * up[:high - low], out=running[1:])
+                begin, end = starts[a:b] - low, ends[a:b] - low
+                out[a:b] = mix((running[end] - running[begin]) * down[begin] + (end - begin).astype(np.uint64))
+            return out
+
+        return hashes
 
 
 def flat_text(column: pa.Array) -> FlatText:

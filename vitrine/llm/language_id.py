@@ -104,9 +104,14 @@ def fit_languages(texts: list[str], languages: list[str]) -> LanguageModel:
 def training_rows(docs: DataFrame, usable: Column, label: str, count: int) -> DataFrame:
     """``text`` and ``label`` of up to ``count`` usable rows of each label: those whose ids
     hash lowest, so that every run takes the same. Only ids are compared; texts follow last."""
-    rank = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id"))
     rows = docs.where(usable & F.col("doc_id").isNotNull() & F.col(label).isNotNull() & F.col("text").isNotNull())
-    chosen = rows.select("doc_id", label).withColumn("_rank", rank).where(F.col("_rank") <= count).select("doc_id").distinct()
+    ids = rows.select("doc_id", label)
+    # Hashes are spread evenly, so about 2 * count rows of a label lie below this one and are
+    # ranked, however many there are.
+    place = (F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5) * F.col("_n")
+    rank = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = (ids.join(F.broadcast(ids.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))), label).where(place <= 2 * count)
+              .withColumn("_rank", rank).where(F.col("_rank") <= count).select("doc_id").distinct())
     return rows.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", label)
 
 

@@ -44,13 +44,14 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     escapes = np.column_stack([wide.astype(np.uint64), ids[wide]])
     ids[wide] = 0
     n = len(ids)
+    bits = np.frexp(ids.astype(np.float64))[1].astype(np.uint8)
     # The selector with the most ids that fit, if a word began at each place.
     best = np.full(n, 15, np.uint8)
     for selector in range(14, -1, -1):
         count = COUNTS[selector]
         if count > n:
             continue
-        too_wide = np.concatenate([[0], np.cumsum(ids >> np.uint64(WIDTHS[selector]) != 0, dtype=np.int32)])
+        too_wide = np.concatenate([[0], np.cumsum(bits > WIDTHS[selector], dtype=np.int32)])
         best[:n - count + 1][too_wide[count:] == too_wide[:-count]] = selector
     following = (np.arange(n) + COUNTS[best]).tolist()
     starts, at = [], 0

@@ -25,8 +25,9 @@ from vitrine.llm.tables import corpus_table
 
 #: At most so many labelled documents of each kind become examples.
 EXAMPLES = 3000
-#: A word is used if its chi-square for the label reaches this, and so many examples have it.
-MIN_CHI_SQUARE, MIN_EXAMPLES = 20.0, 4
+#: A word is used if its chi-square for the label reaches this, so many examples have it, and
+#: it changes the odds of the label at least by this factor, however many examples there are.
+MIN_CHI_SQUARE, MIN_EXAMPLES, MIN_ODDS = 20.0, 4, 4.0
 BLOCK = 64
 NEIGHBOURS = 15
 PRIOR_VOTES = 0.5
@@ -117,7 +118,8 @@ def index_examples(doc_ids: list[int], texts: list[str], toxic: list[int]) -> Ex
     has, has_toxic = np.bincount(term, minlength=len(words)), np.bincount(term, label[text], len(words))
     spread = has * (n - has) * n_toxic * (n - n_toxic)
     chi_square = n * (has_toxic * n - has * n_toxic) ** 2 / np.maximum(spread, 1e-9)
-    used = (chi_square >= MIN_CHI_SQUARE) & (has >= MIN_EXAMPLES) & (spread > 0)
+    odds = (has_toxic + 0.5) * (n - n_toxic + 1) / ((has - has_toxic + 0.5) * (n_toxic + 1))
+    used = (np.maximum(odds, 1 / odds) >= MIN_ODDS) & (chi_square >= MIN_CHI_SQUARE) & (has >= MIN_EXAMPLES) & (spread > 0)
     share = (n_toxic + 1) / (len(texts) + 2)
     index = ExampleIndex(words[used], np.log(1 + n / has[used]), np.array(doc_ids, np.int64), label, np.zeros(0, int),
                          np.zeros(0), np.zeros((0, 1), int), np.zeros((0, 0)), share, share)
