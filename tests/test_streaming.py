@@ -75,6 +75,35 @@ def test_ingested_ledger_keeps_one_row_per_line(spark):
     assert got == [(7, 1), (7, 2)]
 
 
+def test_files_out_of_order_are_kept_and_copies_dropped(spark):
+    base = tempfile.mkdtemp(prefix="vitrine-stream-")
+    late_file = [_line(5, 1, T0, T0, 1.0), _line(6, 1, T0, T0, 2.0)]
+    early_file = [_line(9, 1, T0 + dt.timedelta(hours=9), T0 + dt.timedelta(hours=9), 3.0)]
+    for n, lines in enumerate((early_file, late_file, early_file + late_file)):
+        _arrive(spark, f"{base}/in/a{n}", lines)
+        ls.ingest_ledger(ls.ledger_stream(spark, f"{base}/in/a*", 1), f"{base}/out", f"{base}/ckpt").awaitTermination()
+    assert sorted(r.sale_id for r in ls.read_ingested(spark, f"{base}/out").collect()) == [5, 6, 9]
+
+
+def test_a_sale_dated_in_the_future_makes_no_other_line_late(spark):
+    base = tempfile.mkdtemp(prefix="vitrine-stream-")
+    mistyped = _line(1, 1, T0 + dt.timedelta(days=400), T0, 50.0)
+    normal = [_line(2, 1, T0, T0 + dt.timedelta(minutes=1), 5.0), _line(2, 2, T0, T0 + dt.timedelta(minutes=1), 6.0)]
+    for n, lines in enumerate(([mistyped], normal, [*normal, _line(3, 1, T0, T0 + dt.timedelta(minutes=2), 7.0),
+                                                    _line(4, 1, T0, T0 + dt.timedelta(days=3), 100.0)])):
+        _arrive(spark, f"{base}/in/a{n}", lines)
+        stream = lambda: ls.ledger_stream(spark, f"{base}/in/a*", 1)
+        ls.hourly_revenue(stream(), f"{base}/hours", f"{base}/ckpt-hours").awaitTermination()
+        ls.daily_product_units(stream(), f"{base}/days", f"{base}/ckpt-days").awaitTermination()
+    hours = {r.window_start: (r.n_lines, r.revenue)
+             for r in ls.read_update_log(spark, f"{base}/hours", ["window_start"], ls.HOURLY_SCHEMA).collect()}
+    days = {(r.day, r.product_id): (r.n_lines, r.units)
+            for r in ls.read_update_log(spark, f"{base}/days", ["day", "product_id"], ls.DAILY_UNITS_SCHEMA).collect()}
+    hour, later = T0.replace(minute=0), dt.timedelta(days=400)
+    assert hours == {hour: (3, Decimal("18.000000")), hour + later: (1, Decimal("50.000000"))}
+    assert days == {(T0.date(), 9): (3, 3), ((T0 + later).date(), 9): (1, 1)}
+
+
 def test_update_log_compaction_keeps_the_result(spark):
     base = tempfile.mkdtemp(prefix="vitrine-stream-")
     out, ckpt = f"{base}/out", f"{base}/ckpt"

@@ -1,12 +1,12 @@
 """Structured Streaming over the sales ledger as an append stream of raw rows.
 
-Rows arrive as Parquet files in ``written_at`` order. Every job keeps its progress and
+Rows arrive as Parquet files. Every job keeps its progress and
 state in a checkpoint folder, so it can be stopped and restarted at any point without
 losing or double-counting a line:
 
-* :func:`ingest_ledger` keeps a deduplicated typed ledger table (file sink, exactly once).
-* :func:`hourly_revenue` and :func:`daily_product_units` aggregate event-time windows of
-  ``sold_at``, accepting lines up to a fixed delay after the window ends.
+* :func:`ingest_ledger` keeps a deduplicated typed ledger table (each line stored exactly once).
+* :func:`hourly_revenue` and :func:`daily_product_units` keep running sums per hour or day of
+  ``sold_at``, accepting lines up to a fixed delay after it ends.
 * :func:`first_purchases` keeps each customer's earliest sale with ``applyInPandasWithState``.
 
 Aggregates are emitted in update mode to an *update log*: each micro-batch writes its
@@ -48,9 +48,7 @@ RAW_LEDGER_SCHEMA = T.StructType([
     T.StructField("written_at", T.TimestampNTZType()),
 ])
 
-# Replayed copies are identical rows, written at the same instant; state for a line key
-# is kept this long past its written_at, far longer than copies can be apart.
-COPY_WINDOW = "1 hour"
+LINE_KEY = ["sale_id", "line_no"]
 
 
 def ledger_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -61,44 +59,42 @@ def ledger_stream(spark: SparkSession, source: str, files_per_batch: int | None
     return reader.parquet(source)
 
 
+def _fresh_lines(batch: DataFrame, epoch_id: int, path: str) -> DataFrame:
+    """Store the lines of a micro-batch that no earlier one has stored under ``path``, and
+    return them. Lines are told apart by key alone, so neither arrival order nor any date in
+    them can drop an original. Sale ids rise with time, so the ids of the batch let the scan
+    of stored lines skip most files."""
+    spark, fs = batch.sparkSession, FileSystem(batch.sparkSession)
+    typed = type_ledger(batch).dropDuplicates(LINE_KEY)
+    earlier = [folder for number, folder in _complete(fs, path, "epoch") if number < epoch_id]
+    if earlier:
+        low, high = batch.agg(F.min("sale_id"), F.max("sale_id")).first()
+        stored = spark.read.parquet(*earlier).select(*LINE_KEY)
+        if low is not None:
+            stored = stored.where(F.col("sale_id").between(low, high))
+        typed = typed.join(stored, LINE_KEY, "left_anti")
+    attempt = f"{path}/epoch={epoch_id:012d}/attempt={uuid.uuid4().hex[:12]}"
+    typed.write.mode("errorifexists").parquet(attempt)
+    return spark.read.schema(typed.schema).parquet(attempt)
+
+
 def ingest_ledger(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Keep a typed ledger table with one row per (sale_id, line_no).
 
-    Duplicates are dropped by key within a watermark on ``written_at``, which any copy of a
-    line shares with its original. The Parquet file sink commits each micro-batch exactly
-    once through its metadata log, so restarts neither lose nor repeat lines. Late sales
-    are accepted whatever their delay: the watermark is on arrival time, not sale time.
+    Every micro-batch is compared with the lines stored before it, so a copy is dropped and an
+    original kept whenever they arrive. A micro-batch that is run again after a stop writes a
+    new attempt, of which readers use one.
     """
-    typed = (type_ledger(stream)
-             .withColumn("_arrived", _event_time("written_at"))
-             .withWatermark("_arrived", COPY_WINDOW)
-             .dropDuplicatesWithinWatermark(["sale_id", "line_no"])
-             .drop("_arrived"))
-    return (typed.writeStream.format("parquet").outputMode("append")
-            .option("path", table_dir).option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True).start())
+    return (stream.writeStream.foreachBatch(lambda batch, epoch_id: _fresh_lines(batch, epoch_id, table_dir) and None)
+            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The ingested ledger: committed micro-batches only (read through the sink's log)."""
-    return spark.read.parquet(table_dir)
-
-
-def _epoch() -> F.Column:
-    """The start of wall-clock time, for moving between wall-clock and instant timestamps."""
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
-def _event_time(col: str) -> F.Column:
-    """Watermarks and windows need a ``timestamp`` (an instant). This is the instant whose
-    UTC wall-clock reading equals the ``timestamp_ntz`` value, whatever the session's time
-    zone, so hour and day windows follow the shop's wall clock across clock changes."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), F.col(col)))
-
-
-def _wall_time(col: str) -> F.Column:
-    """The wall-clock ``timestamp_ntz`` of an instant made by :func:`_event_time`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(F.col(col)), _epoch())
+    """The ingested ledger: one complete attempt of every micro-batch."""
+    folders = [folder for _, folder in _complete(FileSystem(spark), table_dir, "epoch")]
+    if not folders:
+        return type_ledger(spark.createDataFrame([], RAW_LEDGER_SCHEMA))
+    return spark.read.parquet(*folders)
 
 
 def _update_log(path: str):
@@ -124,17 +120,20 @@ def _complete(fs: FileSystem, path: str, prefix: str) -> list[tuple[int, str]]:
     return found
 
 
-def read_update_log(spark: SparkSession, path: str, key: list[str], schema: T.StructType) -> DataFrame:
+def read_update_log(spark: SparkSession, path: str, key: list[str], schema: T.StructType,
+                    before: int | None = None) -> DataFrame:
     """The current rows of an update log: for each key, its row from the latest epoch.
 
     Reading starts from the newest complete compaction (see :func:`compact_update_log`) and
     adds the epochs after it. Only attempts with a ``_SUCCESS`` marker count, one per epoch;
-    all of them are read in one scan.
+    all of them are read in one scan. With ``before``, the log counts as it was before that
+    epoch.
     """
     fs = FileSystem(spark)
-    compactions = _complete(fs, path, "compacted")
+    compactions = [c for c in _complete(fs, path, "compacted") if before is None or c[0] < before]
     since = compactions[-1][0] if compactions else -1
-    epochs = [folder for number, folder in _complete(fs, path, "epoch") if number > since]
+    epochs = [folder for number, folder in _complete(fs, path, "epoch")
+              if number > since and (before is None or number < before)]
     fields = schema.fieldNames()
     frames = []
     if compactions:
@@ -182,30 +181,44 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
+def _running_totals(stream: DataFrame, log_dir: str, checkpoint_dir: str, counted, key: list[str], sums: list[str],
+                    schema: T.StructType) -> StreamingQuery:
+    """Keep running sums per key in an update log. ``counted`` sums the fresh lines of a
+    micro-batch; these are added to the totals that the log held before it. No watermark is
+    involved, so a line with a wrong date cannot make others late; the log holds one row per
+    key and the lines seen so far."""
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        added = counted(_fresh_lines(batch, epoch_id, f"{log_dir}/lines"))
+        held = read_update_log(batch.sparkSession, log_dir, key, schema, before=epoch_id)
+        held = held.select(*[F.col(k).alias(f"_{k}") for k in key], *[F.col(c).alias(f"_{c}") for c in sums])
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]
+        total = {c: (F.col(c) + F.coalesce(f"_{c}", F.lit(0))).cast(schema[c].dataType) for c in sums}
+        updated = added.join(held, same, "left").withColumns(total).select(*schema.fieldNames())
+        _update_log(log_dir)(updated, epoch_id)
+
+    return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True).start())
+
+
 def hourly_revenue(stream: DataFrame, log_dir: str, checkpoint_dir: str,
                    allowed_lateness_hours: int = 24) -> StreamingQuery:
     """Running revenue per clock hour of ``sold_at``.
 
     A line counts when written before its hour's end plus ``allowed_lateness_hours``; later
     lines are dropped whatever arrived before, so the result does not depend on batch
-    boundaries. Since ``written_at`` never precedes ``sold_at``, a watermark on ``sold_at``
-    one hour longer than the allowed lateness never drops a line that the rule accepts, and
-    it lets Spark evict the state of finished hours.
+    boundaries.
     """
-    typed = type_ledger(stream)
-    hour_end = F.date_trunc("hour", F.col("sold_at")) + F.expr("INTERVAL 1 HOUR")
-    limit = hour_end + F.expr(f"INTERVAL {int(allowed_lateness_hours)} HOURS")
-    delay = f"{int(allowed_lateness_hours) + 1} hours"
-    counted = (typed.where(F.col("written_at") < limit)
-               .withColumn("_sold", _event_time("sold_at"))
-               .withWatermark("_sold", delay)
-               .dropDuplicates(["sale_id", "line_no", "_sold"]))
-    updates = (counted.groupBy(F.window("_sold", "1 hour").alias("w"))
-               .agg(F.count(F.lit(1)).alias("n_lines"),
-                    F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(38,6)").alias("revenue"))
-               .select(_wall_time("w.start").alias("window_start"),
-                       _wall_time("w.end").alias("window_end"), "n_lines", "revenue"))
-    return _start_logged(updates, log_dir, checkpoint_dir)
+    start = F.date_trunc("hour", F.col("sold_at")).cast("timestamp_ntz")
+    end = start + F.expr("INTERVAL 1 HOUR")
+
+    def counted(lines: DataFrame) -> DataFrame:
+        in_time = F.col("written_at") < end + F.expr(f"INTERVAL {int(allowed_lateness_hours)} HOURS")
+        return (lines.where(in_time).groupBy(start.alias("window_start"), end.alias("window_end"))
+                .agg(F.count(F.lit(1)).alias("n_lines"),
+                     F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(38,6)").alias("revenue")))
+
+    return _running_totals(stream, log_dir, checkpoint_dir, counted, ["window_start"], ["n_lines", "revenue"], HOURLY_SCHEMA)
 
 
 DAILY_UNITS_SCHEMA = T.StructType([
@@ -220,19 +233,13 @@ def daily_product_units(stream: DataFrame, log_dir: str, checkpoint_dir: str,
                         allowed_lateness_hours: int = 48) -> StreamingQuery:
     """Units per product and sale day; a line counts when written before the end of its
     sale day plus ``allowed_lateness_hours``."""
-    typed = type_ledger(stream)
-    day_end = F.date_trunc("day", F.col("sold_at")) + F.expr("INTERVAL 1 DAY")
-    limit = day_end + F.expr(f"INTERVAL {int(allowed_lateness_hours)} HOURS")
-    delay = f"{int(allowed_lateness_hours) + 24} hours"
-    counted = (typed.where(F.col("written_at") < limit)
-               .withColumn("_sold", _event_time("sold_at"))
-               .withWatermark("_sold", delay)
-               .dropDuplicates(["sale_id", "line_no", "_sold"]))
-    updates = (counted.groupBy(F.window("_sold", "1 day").alias("w"), "product_id")
-               .agg(F.count(F.lit(1)).alias("n_lines"),
-                    F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("units"))
-               .select(F.to_date(_wall_time("w.start")).alias("day"), "product_id", "n_lines", "units"))
-    return _start_logged(updates, log_dir, checkpoint_dir)
+    def counted(lines: DataFrame) -> DataFrame:
+        day_end = F.date_trunc("day", F.col("sold_at")).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
+        in_time = F.col("written_at") < day_end + F.expr(f"INTERVAL {int(allowed_lateness_hours)} HOURS")
+        return (lines.where(in_time).groupBy(F.to_date("sold_at").alias("day"), "product_id")
+                .agg(F.count(F.lit(1)).alias("n_lines"), F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("units")))
+
+    return _running_totals(stream, log_dir, checkpoint_dir, counted, ["day", "product_id"], ["n_lines", "units"], DAILY_UNITS_SCHEMA)
 
 
 FIRST_PURCHASE_SCHEMA = T.StructType([
