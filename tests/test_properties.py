@@ -14,11 +14,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import rows
+from compare import assert_same
 from vitrine.functions.formatting import brl
 from vitrine.operators import identity, modeling, sketches
 from vitrine.operators import master_data as md
 from vitrine.operators.typed import ledger_lines
-from vitrine.plans import checkout, inputs, master_data
+from vitrine.plans import checkout, inputs, master_data, report
 from vitrine.plans.sales import LINES_CTE
 from vitrine.sources import csv_dialect
 from vitrine.sources.store import TableStore
@@ -58,7 +59,8 @@ def test_shop_headers_are_renamed(spark):
 @given(st.floats(min_value=-1e9, max_value=1e9, allow_nan=False))
 def test_currency_text_matches_python_formatting(spark, value):
     text = spark.createDataFrame([(value,)], "v double").select(brl("v")).collect()[0][0]
-    expected = f"R$ {value:,.2f}".replace(",", "X").replace(".", ",").replace("X", ".")
+    whole, cents = f"{value:,.2f}".split(".")
+    expected = "R$ " + ".".join(whole.split(",")) + "," + cents
     assert text == expected or _half_cent_tie(value)
 
 
@@ -88,6 +90,28 @@ def test_checkout_conserves_stock_and_a_rerun_changes_nothing(spark, small_root)
     assert store.new_lines().count() == n_lines
 
 
+def test_a_cart_that_checks_out_after_its_batch_was_sold_is_sold_once(spark, small_root):
+    store = checkout.open_store(spark, small_root, f"{_scratch()}/store")
+    carts, *others = (inputs.carts(spark, small_root), inputs.cart_requests(spark, small_root),
+                      inputs.cart_edits(spark, small_root), inputs.registry(spark, small_root))
+    waiting = F.col("cart_id") % 3 == 0
+    still_open = carts.withColumn("checkout_at", F.when(~waiting, F.col("checkout_at")))
+    store.run(still_open, *others)
+    assert store.new_lines().where(waiting).isEmpty()
+    store.run(carts, *others)
+    sold = store.new_lines()
+    assert not sold.where(waiting).isEmpty()
+    assert sold.groupBy("cart_id").agg(F.countDistinct("sale_id").alias("n")).where("n > 1").isEmpty()
+    assert store.ledger().count() == store.base_ledger.count() + sold.count()
+    assert store.run(carts, *others) is None
+
+
+def test_the_stored_report_has_all_its_parts(spark, small_root, duck_small):
+    store = report.store_sales_report(spark, small_root, f"{_scratch()}/report")
+    for part, sql in (("history", report.SALES_REPORT_SQL), ("revenue", report.TOTAL_REVENUE_SQL), ("items", report.SALE_ITEMS_SQL)):
+        assert assert_same(store.read(part), duck_small, sql) > 0
+
+
 def test_rejected_save_writes_nothing(spark):
     raw = rows.catalog(spark, [{"product_id": 1, "name": "x", "list_price": "abc"}])
     store = TableStore(spark, f"{_scratch()}/store")

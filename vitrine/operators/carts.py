@@ -50,7 +50,7 @@ def resolve_product_name(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def _product_facts(catalog: DataFrame) -> DataFrame:
     """Per product id, from its first catalog row: whether it is active and its opening stock."""
-    return (first_products(catalog)
+    return (first_products(catalog, "active", "stock")
             .select("product_id", F.col("active").alias("_active"),
                     F.coalesce("stock", F.lit(0)).cast("bigint").alias("_opening")))
 
@@ -61,10 +61,11 @@ def resolved_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
                .groupBy(F.col("name").alias("_rname"))
                .agg(F.min_by("product_id", "row_pos").alias("_resolved")))
     reqs = distinct_requests(requests)
-    named = (reqs.join(by_name, (reqs.product_id.isNull()) & (reqs.product_name == by_name._rname), "left")
-             .withColumn("product_id", F.coalesce("product_id", "_resolved"))
-             .drop("_rname", "_resolved"))
-    return named
+    # Most requests carry an id; only the others are joined on names.
+    named = reqs.where("product_id IS NULL")
+    found = (named.join(by_name, named.product_name == by_name._rname, "left")
+             .withColumn("product_id", F.col("_resolved")).select(*reqs.columns))
+    return reqs.where("product_id IS NOT NULL").union(found)
 
 
 _FOLD_SCHEMA = T.StructType([
@@ -196,8 +197,8 @@ def price_cart_lines(admissions: DataFrame, requests: DataFrame, catalog: DataFr
     row, no discount, total = qty x price."""
     admitted = admissions.where(F.col("admitted")).select("cart_id", "seq", "product_id", "qty")
     notes = distinct_requests(requests).select("cart_id", "seq", "note")
-    products = first_products(catalog).select("product_id", F.col("name").alias("product_name"),
-                                              sale_price().alias("unit_price"))
+    products = (first_products(catalog, "name", "list_price", "promo_price")
+                .select("product_id", F.col("name").alias("product_name"), sale_price().alias("unit_price")))
     return (admitted.join(products, "product_id", "left")
             .join(notes, ["cart_id", "seq"], "left")
             .select("cart_id", "seq", "product_id", "product_name",

@@ -57,9 +57,10 @@ def customer_names(registry: DataFrame) -> DataFrame:
     return ordered_names(registry)
 
 
-def first_products(catalog: DataFrame) -> DataFrame:
-    """Each product id's first catalog row (lowest row_pos): the row lookups by id use."""
-    return first_rows(catalog, "product_id")
+def first_products(catalog: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each product id's first catalog row (lowest row_pos), the one that lookups
+    by id use. Other columns, such as long notes, are not read."""
+    return first_rows(catalog.select("product_id", "row_pos", *columns), "product_id")
 
 
 def inventory_value_by_category(catalog: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def inventory_value_by_category(catalog: DataFrame) -> DataFrame:
     on_hand = F.col("stock") > 0
     value = F.when(on_hand & F.col("list_price").isNotNull(),
                    F.col("stock").cast("decimal(20,0)") * F.col("list_price"))
-    return (first_products(catalog)
+    return (first_products(catalog, "category", "stock", "list_price")
             .groupBy("category")
             .agg(F.count(F.lit(1)).alias("n_products"),
                  F.coalesce(F.sum(F.when(on_hand, F.col("stock"))), F.lit(0)).cast("bigint").alias("units"),
@@ -85,7 +86,7 @@ def low_stock_alerts(catalog: DataFrame, lines: DataFrame, days: int = 90) -> Da
     window_start = latest - F.expr(f"INTERVAL {int(days)} DAYS")
     recent = (lines.where((F.col("sold_at") > window_start) & (F.col("sold_at") <= latest))
               .groupBy("product_id").agg(units().alias("units_90d")))
-    alerted = (first_products(catalog).where(F.col("active"))
+    alerted = (first_products(catalog, "name", "stock", "min_stock", "active").where(F.col("active"))
                .select("product_id", "name",
                        F.coalesce("stock", F.lit(0)).cast("bigint").alias("stock"),
                        F.coalesce(read_whole("min_stock"), F.lit(0)).cast("bigint").alias("min_stock"))
@@ -103,7 +104,7 @@ def dormant_products(catalog: DataFrame, lines: DataFrame, days: int = 180) -> D
             .agg(F.max("sold_at").alias("last_sold"), units().alias("units_total"),
                  F.max(F.when((F.col("sold_at") > window_start) & (F.col("sold_at") <= latest), True))
                  .alias("_recent")))
-    return (first_products(catalog).where(F.col("active"))
+    return (first_products(catalog, "name", "stock", "active").where(F.col("active"))
             .join(sold, "product_id", "left")
             .where(F.col("_recent").isNull())
             .select("product_id", "name", "stock", "last_sold",
@@ -112,7 +113,7 @@ def dormant_products(catalog: DataFrame, lines: DataFrame, days: int = 180) -> D
 
 def price_drift(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Prices charged per product against its current selling price."""
-    current = first_products(catalog).select("product_id", sale_price().alias("current_price"))
+    current = first_products(catalog, "list_price", "promo_price").select("product_id", sale_price().alias("current_price"))
     per_price = (lines.groupBy("product_id", "unit_price").agg(F.count(F.lit(1)).alias("_n")))
     joined = per_price.join(current, "product_id")
     off = F.col("current_price").isNull() | (F.col("unit_price") != F.col("current_price")) | \

@@ -88,7 +88,6 @@ def basket_stats(lines: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("n_sales"),
                   F.avg("n_lines").cast("double").alias("avg_lines"),
                   F.avg("units").cast("double").alias("avg_units"),
-                  F.avg(F.col("amount").cast("double")).alias("avg_amount_d"),
                   F.sum("amount").alias("_sum")))
     medians = exact_median(sales, "month", "amount", "median_amount")
     return (means.join(medians, "month")

@@ -2,8 +2,8 @@
 
 A run is staged, then committed:
 
-1. *Stage*: compute the new ledger lines of every pending cart (carts of batches not yet
-   committed), write them under ``runs/<run>/lines``, read them back so sale ids are fixed, and write the catalog with lowered stock under
+1. *Stage*: compute the new ledger lines of every pending cart (no committed run has sold it,
+   whatever became of other carts of its batch), write them under ``runs/<run>/lines``, read them back so sale ids are fixed, and write the catalog with lowered stock under
    ``runs/<run>/catalog``.
 2. *Commit*: write one small record naming the run and its batches under ``commits/``.
    Spark's committer writes ``_SUCCESS`` last, so the record appears whole or not at all.
@@ -89,20 +89,11 @@ class CheckoutStore:
         added = self.new_lines()
         return self.base_sale_ids if added is None else self.base_sale_ids.unionByName(added.select("sale_id"))
 
-    def committed_batches(self) -> DataFrame | None:
-        runs = self.committed_runs()
-        if not runs:
-            return None
-        return self.spark.read.parquet(*[f"{self.root}/commits/{r}" for r in runs]).select("batch_id")
-
     def stage(self, carts: DataFrame, requests: DataFrame, edits: DataFrame,
               registry: DataFrame) -> StagedRun | None:
         """Write the lines and catalog of all pending carts; None when nothing is pending."""
         catalog = self.catalog()
         pending = carts
-        done_batches = self.committed_batches()
-        if done_batches is not None:
-            pending = pending.join(done_batches, "batch_id", "left_anti")
         added = self.new_lines()
         if added is not None:
             pending = pending.join(added.select("cart_id").distinct(), "cart_id", "left_anti")
@@ -165,7 +156,7 @@ def replay_checkout_batch(spark: SparkSession, root: str) -> DataFrame:
     cart_inputs = _cart_inputs(spark, root)
     store.stage(*cart_inputs)          # stopped before its commit: never becomes visible
     store.run(*cart_inputs)            # resumes: stages the same batches again and commits
-    store.run(*cart_inputs)            # completed batches are skipped: nothing is pending
+    store.run(*cart_inputs)            # sold carts are skipped: nothing is pending
     added = store.new_lines()
     if added is None:
         return spark.createDataFrame([], "batch_id bigint, n_sales bigint, n_lines bigint, stock_removed bigint")
