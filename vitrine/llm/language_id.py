@@ -16,11 +16,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.flat_text import FlatText, flat_text, slices
-from vitrine.llm.tables import corpus_table
+from vitrine.llm.tables import corpus_table, labelled_sample
 
 PLACES = 8192
 CENTROIDS = 3
@@ -101,20 +101,6 @@ def fit_languages(texts: list[str], languages: list[str]) -> LanguageModel:
     return model
 
 
-def training_rows(docs: DataFrame, usable: Column, label: str, count: int) -> DataFrame:
-    """``text`` and ``label`` of up to ``count`` usable rows of each label: those whose ids
-    hash lowest, so that every run takes the same. Only ids are compared; texts follow last."""
-    rows = docs.where(usable & F.col("doc_id").isNotNull() & F.col(label).isNotNull() & F.col("text").isNotNull())
-    ids = rows.select("doc_id", label)
-    # Hashes are spread evenly, so about 2 * count rows of a label lie below this one and are
-    # ranked, however many there are.
-    place = (F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5) * F.col("_n")
-    rank = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = (ids.join(F.broadcast(ids.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))), label).where(place <= 2 * count)
-              .withColumn("_rank", rank).where(F.col("_rank") <= count).select("doc_id").distinct())
-    return rows.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", label)
-
-
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): ``lang_pred``, ``score`` (cosine with the nearest
     centroid, 0 to 1) and ``rejected``. A text that is null or has no letter is ``und`` with
@@ -140,6 +126,6 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     rest (``held_out``) shows how well it does on documents that it has not seen."""
     docs = corpus_table(spark, root, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    rows = training_rows(docs, ~held_out, "lang", TRAINING_DOCUMENTS).orderBy("doc_id").collect()
+    rows = labelled_sample(docs, docs.where(~held_out & F.col("text").isNotNull()).select("doc_id", "lang"), "lang", TRAINING_DOCUMENTS)
     model = fit_languages([r.text for r in rows], [r.lang for r in rows])
     return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.flat_text import FlatText, flat_text, slices, windows
-from vitrine.llm.tables import corpus_table
+from vitrine.llm.tables import corpus_table, labelled_sample
 
 MIN_WORDS = 50
 #: A text fails when more than this percentage of its words lies in repeated 3-word runs.
@@ -31,7 +31,7 @@ MAX_REPEATED_PERCENT = 50
 #: A document is kept when at least this share of its words lies in content lines.
 MIN_CONTENT_SHARE = 0.5
 #: The labeller is fitted on at most so many labelled documents of each kind.
-TRAINING_DOCUMENTS = 1500
+TRAINING_DOCUMENTS = 1000
 #: Longer texts are left out of the fit, so that it has a bounded size.
 TRAINING_BYTES = 20_000
 
@@ -194,11 +194,9 @@ def trained_labeller(docs: DataFrame, labels: DataFrame) -> LineLabeller:
     """Fit on a fixed sample: the ``TRAINING_DOCUMENTS`` labelled documents of either quality
     whose ids hash lowest, among those of up to ``TRAINING_BYTES`` bytes. Without documents of
     both kinds every line counts as content."""
-    known = labels.select(F.col("doc_id"), "quality").where("doc_id IS NOT NULL AND quality IN (0, 1)").distinct()
-    rows = (docs.select("doc_id", "text").where(F.octet_length("text") <= TRAINING_BYTES).join(known, "doc_id")
-            .select("text", "quality", F.xxhash64("doc_id").alias("_order"), "doc_id"))
-    sample = [r for q in (0, 1) for r in rows.where(F.col("quality") == q).orderBy("_order", "doc_id", "text")
-              .limit(TRAINING_DOCUMENTS).collect()]
+    known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    ids = docs.where(F.octet_length("text") <= TRAINING_BYTES).select("doc_id").join(known, "doc_id")
+    sample = labelled_sample(docs.where(F.octet_length("text") <= TRAINING_BYTES), ids, "quality", TRAINING_DOCUMENTS)
     good = np.array([r.quality == 1 for r in sample], bool)
     if good.all() or not good.any():
         return LineLabeller(np.eye(1, len(FEATURES))[0], np.zeros((2, 2)))

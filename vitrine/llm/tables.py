@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
 
 from vitrine.session import work_dir
 
@@ -21,3 +22,22 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def labelled_sample(docs: DataFrame, ids: DataFrame, label: str, count: int) -> list[Row]:
+    """(doc_id, text, ``label``) of up to ``count`` documents of each label among ``ids``
+    (doc_id, ``label``): those whose ids hash lowest, so that every run takes the same.
+
+    Only ids are joined and ranked. The chosen ones are at most ``count`` per label, so they can
+    be sent to the documents, whose texts stay where they are.
+    """
+    ids = ids.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
+    # Hashes are spread evenly, so about 2 * count ids of a label lie below this place and are
+    # ranked, however many there are.
+    order = F.xxhash64("doc_id")
+    place = (order / F.lit(2.0 ** 64) + 0.5) * F.col("_n")
+    rank = F.row_number().over(Window.partitionBy(label).orderBy(order, "doc_id"))
+    chosen = (ids.join(F.broadcast(ids.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))), label).where(place <= 2 * count)
+              .withColumn("_rank", rank).where(F.col("_rank") <= count).select("doc_id", F.col(label).alias("_label")).distinct())
+    rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
+    return rows.select("doc_id", "text", F.col("_label").alias(label)).orderBy(order, "doc_id", "text").collect()

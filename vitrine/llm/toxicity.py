@@ -20,11 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.flat_text import FlatText, flat_text, slices
-from vitrine.llm.language_id import training_rows
-from vitrine.llm.tables import corpus_table
+from vitrine.llm.tables import corpus_table, labelled_sample
 
 #: At most so many labelled documents of each kind become examples.
-EXAMPLES = 3000
+EXAMPLES = 2000
 #: A word is used if its chi-square for the label reaches this, so many examples have it, and
 #: it changes the odds of the label at least by this factor, however many examples there are.
 MIN_CHI_SQUARE, MIN_EXAMPLES, MIN_ODDS = 20.0, 4, 4.0
@@ -43,6 +42,17 @@ def letter_words(texts: FlatText) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(texts)), np.diff(first)), texts.hasher(fold_case=True)(starts, ends)
 
 
+def _slices(texts: FlatText, rows: int = 256) -> Iterator[tuple[int, FlatText]]:
+    """The texts in parts, each with the number of its first text."""
+    for k in range(0, len(texts), rows):
+        at = texts.offsets[k:k + rows + 1]
+        yield k, FlatText(texts.data[at[0]:at[-1]], at - at[0])
+
+
+def _joined(parts: Iterator[tuple[np.ndarray, ...]]) -> list[np.ndarray]:
+    return [np.concatenate(column) for column in zip(*parts)]
+
+
 def _pairs(text: np.ndarray, term: np.ndarray, terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct (text, term) pairs in order, and how often each occurs."""
     key, count = np.unique(text * terms + term, return_counts=True)
@@ -111,9 +121,15 @@ class ExampleIndex:
 def index_examples(doc_ids: list[int], texts: list[str], toxic: list[int]) -> ExampleIndex:
     """Choose the words and build the index. Without examples every score is one half."""
     flat, label = flat_text(pa.array(texts, pa.string())), np.array(toxic, float)
-    text, word = letter_words(flat)
+    def distinct_words(first: int, part: FlatText) -> tuple[np.ndarray, np.ndarray]:
+        text, word = letter_words(part)
+        words, term = np.unique(word, return_inverse=True)
+        text, term, _ = _pairs(text, term, max(len(words), 1))
+        return text + first, words[term]
+
+    nothing = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    text, word = _joined([nothing, *(distinct_words(*part) for part in _slices(flat))])
     words, term = np.unique(word, return_inverse=True)
-    text, term, _ = _pairs(text, term, max(len(words), 1))
     n, n_toxic = max(len(texts), 1), label.sum()
     has, has_toxic = np.bincount(term, minlength=len(words)), np.bincount(term, label[text], len(words))
     spread = has * (n - has) * n_toxic * (n - n_toxic)
@@ -123,7 +139,9 @@ def index_examples(doc_ids: list[int], texts: list[str], toxic: list[int]) -> Ex
     share = (n_toxic + 1) / (len(texts) + 2)
     index = ExampleIndex(words[used], np.log(1 + n / has[used]), np.array(doc_ids, np.int64), label, np.zeros(0, int),
                          np.zeros(0), np.zeros((0, 1), int), np.zeros((0, 0)), share, share)
-    text, term, weight = index.vectors(flat)
+    weighted = ((first, index.vectors(part)) for first, part in _slices(flat))
+    nothing = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    text, term, weight = _joined([nothing, *((text + first, term, weight) for first, (text, term, weight) in weighted)])
     without = np.bincount(text, minlength=len(texts)) == 0
     index.share_without = (label[without].sum() + share) / (without.sum() + 1)
     order = np.lexsort((text, term))
@@ -140,8 +158,8 @@ def index_examples(doc_ids: list[int], texts: list[str], toxic: list[int]) -> Ex
 def labelled_index(docs: DataFrame, labels: DataFrame, usable: Column) -> ExampleIndex:
     """An index over a fixed sample of the usable labelled documents."""
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
-    rows = training_rows(docs.select("doc_id", "text").join(known, "doc_id"), usable, "_toxic", EXAMPLES)
-    rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id", "text").collect()
+    ids = docs.where(usable & F.col("text").isNotNull()).select("doc_id").join(known, "doc_id")
+    rows = labelled_sample(docs, ids, "_toxic", EXAMPLES)
     return index_examples([r.doc_id for r in rows], [r.text for r in rows], [r["_toxic"] for r in rows])
 
 
