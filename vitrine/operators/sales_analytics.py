@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.parsing import strip_space
 from vitrine.functions.text import theme_key
 from vitrine.operators.numbering import shifted, value_ranks
 from vitrine.operators.typed import first_rows
@@ -315,3 +316,19 @@ def occasion_category_revenue(lines: DataFrame, catalog: DataFrame) -> DataFrame
             .agg(F.countDistinct("sale_id").alias("n_sales"),
                  units("units").alias("units"),
                  revenue("revenue").alias("revenue")))
+
+
+def reconcile_payments(lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """What each day's sales came to and what was taken for them, per payment method.
+
+    Methods are trimmed and lower-cased, an empty one counting as none. Sales without a payment
+    and payments without a sale stay in, with a null method or day. Lines are reduced to one row
+    per sale before they meet the payments.
+    """
+    due = lines.groupBy("sale_id").agg(revenue().alias("due"), F.to_date(F.min("sold_at")).alias("day"))
+    method = F.lower(strip_space("method"))
+    paid = payments.select("sale_id", F.when(method != "", method).alias("method"), F.col("received").cast("decimal(38,2)").alias("received"))
+    return (due.join(paid, "sale_id", "full").groupBy("day", "method")
+            .agg(F.count(F.lit(1)).alias("n_sales"), revenue("due").alias("due"),
+                 F.coalesce(F.sum("received"), F.lit(0)).cast("decimal(38,2)").alias("received"))
+            .withColumn("difference", (F.col("received") - F.col("due")).cast("decimal(38,6)")))

@@ -291,3 +291,24 @@ SELECT k.theme_key, p.category, count(DISTINCT k.sale_id) AS n_sales,
        CAST(coalesce(sum(k.qty), 0) AS BIGINT) AS units,
        CAST(coalesce(sum(k.total), 0) AS DECIMAL(38,6)) AS revenue
 FROM keyed k LEFT JOIN first_product p USING (product_id) GROUP BY 1, 2"""
+
+
+def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's revenue by payment method against the money taken, to reconcile the drawer."""
+    return sa.reconcile_payments(inputs.lines(spark, root), inputs.payments(spark, root))
+
+
+RECONCILE_PAYMENTS_SQL = f"""WITH {LINES_CTE},
+due AS (
+  SELECT sale_id, CAST(coalesce(sum(total), 0) AS DECIMAL(38,6)) AS due, CAST(min(sold_at) AS DATE) AS day
+  FROM lines GROUP BY 1
+),
+paid AS (
+  SELECT sale_id, nullif(lower(regexp_replace(method, '^[\\s\\pZ\\x{{85}}]+|[\\s\\pZ\\x{{85}}]+$', '', 'g')), '') AS method,
+         CAST(received AS DECIMAL(38,2)) AS received
+  FROM sale_payment
+)
+SELECT day, method, count(*) AS n_sales, CAST(coalesce(sum(due), 0) AS DECIMAL(38,6)) AS due,
+       CAST(coalesce(sum(received), 0) AS DECIMAL(38,2)) AS received,
+       CAST(coalesce(sum(received), 0) - coalesce(sum(due), 0) AS DECIMAL(38,6)) AS difference
+FROM due FULL JOIN paid USING (sale_id) GROUP BY 1, 2"""

@@ -12,9 +12,10 @@ CART_REQUEST = "cart_request"
 CART_EDIT = "cart_edit"
 PRODUCT_EDIT = "product_edit"
 CUSTOMER_EDIT = "customer_edit"
+SALE_PAYMENT = "sale_payment"
 
 RAW_TABLES = (PRODUCT_CATALOG, CUSTOMER_REGISTRY, SALE_LEDGER, CART_HEADER, CART_REQUEST,
-              CART_EDIT, PRODUCT_EDIT, CUSTOMER_EDIT)
+              CART_EDIT, PRODUCT_EDIT, CUSTOMER_EDIT, SALE_PAYMENT)
 
 # Raw product catalog columns in file order.
 CATALOG_COLUMNS = ("product_id", "row_pos", "image", "name", "notes", "list_price", "stock",
