@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.plans import audit, carts, catalog, checkout, master_data, mining, models, report, sales, storage
+from vitrine.plans import audit, carts, catalog, checkout, master_data, mining, models, report, sales, shop_day, storage
 
 # Jobs by name; each takes (spark, root) and returns a DataFrame.
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -32,7 +32,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
                    "inventory_value_by_category", "low_stock_alerts", "dormant_products", "price_drift",
                    "next_ids", "duplicate_registry_names"]),
         (audit, ["check_domains", "replayed_lines", "orphan_lines", "late_lines", "total_mismatch_lines"]),
-        (carts, ["resolve_cart_customer", "resolve_product_name", "admit_cart_requests", "available_stock",
+        (shop_day, ["run_shop_day"]),
+        (carts, ["suggest_cart_customers", "resolve_cart_customer", "resolve_product_name", "admit_cart_requests", "available_stock",
                  "quantity_bounds", "price_cart_lines", "apply_cart_edits", "cart_totals", "assign_sale_ids",
                  "decrement_stock"]),
         (checkout, ["checkout_carts", "replay_checkout_batch"]),

@@ -11,12 +11,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions.parsing import net_total, percent2
+from vitrine.functions.text import theme_key
 from vitrine.operators.catalog import first_products, sale_price
+from vitrine.operators.typed import first_rows
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -37,6 +39,53 @@ def resolve_cart_customer(carts: DataFrame, registry: DataFrame) -> DataFrame:
             .select("cart_id", "customer_name", "customer_id"))
 
 
+#: A suggested name differs from the given one by at most this many single-character edits.
+NEAR_EDITS = 2
+
+
+def _piece_keys(shifts: range, lengths: range) -> Column:
+    """Keys (length, piece number, text) that two names share if they are near each other.
+
+    A name is cut into one piece more than there may be edits, so one piece stays whole and
+    moves by no more places than there are edits. Registered names give their own pieces; given
+    names give what they hold wherever a piece of a near name could stand.
+    """
+    n = NEAR_EDITS + 1
+    keys = []
+    for longer in lengths:
+        length = F.length("_key") + longer
+        for i in range(n):
+            start = F.floor(length * i / n)
+            size = F.floor(length * (i + 1) / n) - start
+            for shift in shifts:
+                at = (start + shift).cast("int")
+                keys.append(F.when((length > 0) & (at >= 0), F.concat_ws(
+                    ":", length, F.lit(i), F.substring("_key", at + 1, size.cast("int")))))
+    return F.array_distinct(F.array_compact(F.array(*keys)))
+
+
+def suggest_cart_customers(carts: DataFrame, registry: DataFrame) -> DataFrame:
+    """For each cart whose customer name matches nobody: the registered customer with the nearest
+    name, and its distance in single-character edits.
+
+    Names are compared without regard to case, accents and extra white space. Ties go to the
+    first row of the registry; the suggestion is null where no name is within ``NEAR_EDITS``.
+    Only names that share a piece are compared, so names are never paired all with all.
+    """
+    near = range(-NEAR_EDITS, NEAR_EDITS + 1)
+    unknown = (resolve_cart_customer(carts, registry).where("customer_name IS NOT NULL AND customer_id IS NULL")
+               .select("cart_id", "customer_name", theme_key("customer_name").alias("_key")))
+    given = unknown.where("_key IS NOT NULL").select("_key").distinct()
+    known = first_rows(registry.select(theme_key("name").alias("_key"), "row_pos", "customer_id", "name"), "_key")
+    pairs = (given.select(F.col("_key").alias("_given"), F.explode(_piece_keys(near, near)).alias("_piece"))
+             .join(known.select("_key", "row_pos", "customer_id", "name", F.explode(_piece_keys(range(1), range(1))).alias("_piece")),
+                   "_piece")
+             .withColumn("distance", F.levenshtein("_given", "_key", NEAR_EDITS)).where("distance >= 0"))
+    best = pairs.groupBy("_given").agg(F.min_by(F.struct("customer_id", "name", "distance"), F.struct("distance", "row_pos")).alias("_b"))
+    return (unknown.join(best, F.col("_key") == F.col("_given"), "left")
+            .select("cart_id", "customer_name", "_b.customer_id", F.col("_b.name").alias("suggested_name"), "_b.distance"))
+
+
 def resolve_product_name(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Requests made by name: the product id of the first active catalog row with that name."""
     by_name = (catalog.where(F.col("active") & F.col("name").isNotNull())
@@ -246,17 +295,17 @@ def cart_lines(requests: DataFrame, edits: DataFrame, catalog: DataFrame) -> Dat
     return apply_cart_edits(price_cart_lines(admissions, requests, catalog), edits)
 
 
-def line_numbers(lines: DataFrame) -> DataFrame:
-    """``line_no``: the rank of ``seq`` within each cart.
+def line_numbers(lines: DataFrame, key: str = "cart_id", order: str = "seq") -> DataFrame:
+    """``line_no``: the rank of ``order`` within each cart (or other ``key``, null being one too).
 
-    Lines get global positions in (cart_id, seq) order; a line's number is its position
+    Lines get global positions in (key, order); a line's number is its position
     minus the first position of its cart, plus 1. Range partitioning spreads even a cart
     with a large share of all lines over many tasks, where a window per cart would not.
     """
     from vitrine.operators.numbering import global_positions
 
-    placed = global_positions(lines, [F.col("cart_id").asc(), F.col("seq").asc()], "_pos")
-    starts = placed.groupBy(F.col("cart_id").alias("_cart")).agg(F.min("_pos").alias("_start"))
-    return (placed.join(starts, F.col("cart_id") == F.col("_cart"))
+    placed = global_positions(lines, [F.col(key).asc(), F.col(order).asc()], "_pos")
+    starts = placed.groupBy(F.col(key).alias("_cart")).agg(F.min("_pos").alias("_start"))
+    return (placed.join(starts, F.col(key).eqNullSafe(F.col("_cart")))
             .withColumn("line_no", (F.col("_pos") - F.col("_start") + 1).cast("int"))
             .drop("_pos", "_cart", "_start"))

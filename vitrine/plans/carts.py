@@ -19,6 +19,30 @@ FROM cart_header h LEFT JOIN (SELECT name, arg_min(customer_id, row_pos) AS cust
                               FROM customer_registry GROUP BY name) r ON r.name = h.customer_name"""
 
 
+def suggest_cart_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest registered name for every cart whose customer name matches nobody."""
+    return ops.suggest_cart_customers(inputs.carts(spark, root), inputs.registry(spark, root))
+
+
+def _folded_sql(name: str) -> str:
+    return f"nullif(strip_accents(lower(trim(regexp_replace({name}, '\\s+', ' ', 'g')))), '')"
+
+
+SUGGEST_CART_CUSTOMERS_SQL = f"""WITH unknown AS (
+  SELECT cart_id, customer_name, {_folded_sql('customer_name')} AS given FROM ({RESOLVE_CART_CUSTOMER_SQL})
+  WHERE customer_name IS NOT NULL AND customer_id IS NULL
+),
+near AS (
+  SELECT u.given, arg_min({{'id': r.customer_id, 'name': r.name, 'distance': levenshtein(u.given, r.folded)}},
+                          (levenshtein(u.given, r.folded), r.row_pos)) AS best
+  FROM (SELECT DISTINCT given FROM unknown) u
+  JOIN (SELECT *, {_folded_sql('name')} AS folded FROM customer_registry) r ON levenshtein(u.given, r.folded) <= 2
+  GROUP BY 1
+)
+SELECT cart_id, customer_name, best.id AS customer_id, best.name AS suggested_name, CAST(best.distance AS INTEGER) AS distance
+FROM unknown LEFT JOIN near USING (given)"""
+
+
 def resolve_product_name(spark: SparkSession, root: str) -> DataFrame:
     """Requests made by product name, resolved to the first active catalog row's id."""
     return ops.resolve_product_name(inputs.cart_requests(spark, root), inputs.catalog(spark, root))

@@ -32,6 +32,10 @@ from vitrine.sources.store import FileSystem
 _SUCCESS = "_SUCCESS"
 
 
+def _new_run_id() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 @dataclass
 class StagedRun:
     run_id: str
@@ -43,12 +47,13 @@ class CheckoutStore:
     """Committed checkout runs under one folder, over a base catalog and ledger."""
 
     def __init__(self, spark: SparkSession, root: str, base_catalog: DataFrame, base_ledger: DataFrame,
-                 base_sale_ids: DataFrame | None = None):
+                 base_sale_ids: DataFrame | None = None, base_registry: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = FileSystem(spark)
         self.base_catalog = base_catalog
         self.base_ledger = base_ledger
+        self.base_registry = base_registry
         # Sale ids in use before any run. The raw ledger serves as well as the deduplicated
         # one here: copies repeat ids, so the highest id is the same and no shuffle is needed.
         self.base_sale_ids = (base_sale_ids if base_sale_ids is not None else base_ledger).select("sale_id")
@@ -62,13 +67,15 @@ class CheckoutStore:
         return sorted(name for name in self.fs.list_dirs(commits)
                       if self.fs.exists(f"{commits}/{name}/{_SUCCESS}"))
 
+    def written(self, part: str) -> list[str]:
+        """Folders of ``part`` in the committed runs that wrote it, oldest first."""
+        paths = [f"{self._run_dir(run)}/{part}" for run in self.committed_runs()]
+        return [path for path in paths if self.fs.exists(path)]
+
     def new_lines(self) -> DataFrame | None:
         """Ledger lines written by committed runs (with the cart each came from)."""
-        runs = self.committed_runs()
-        if not runs:
-            return None
-        paths = [f"{self._run_dir(r)}/lines" for r in runs]
-        return self.spark.read.parquet(*paths)
+        paths = self.written("lines")
+        return self.spark.read.parquet(*paths) if paths else None
 
     def ledger(self) -> DataFrame:
         """The current ledger: base lines plus every committed run's lines."""
@@ -78,11 +85,29 @@ class CheckoutStore:
         return ops.append_sales(self.base_ledger, added.select(*ops.LEDGER_LINE_COLUMNS))
 
     def catalog(self) -> DataFrame:
-        """The current catalog: that of the latest committed run, else the base catalog."""
-        runs = self.committed_runs()
-        if not runs:
-            return self.base_catalog
-        return self.spark.read.parquet(f"{self._run_dir(runs[-1])}/catalog").select(*self.base_catalog.columns)
+        """The current catalog: the latest that a committed run wrote, else the base catalog."""
+        return self._latest("catalog", self.base_catalog)
+
+    def registry(self) -> DataFrame:
+        """The current registry: the latest that was saved, else the base registry."""
+        return self._latest("registry", self.base_registry)
+
+    def _latest(self, part: str, base: DataFrame) -> DataFrame:
+        paths = self.written(part)
+        return self.spark.read.parquet(paths[-1]).select(*base.columns) if paths else base
+
+    def save(self, part: str, table: DataFrame, changes: DataFrame) -> None:
+        """Make ``table`` the current ``catalog`` or ``registry``, and remember the ``change_seq`` of
+        the edits it took in. Both appear together, with the commit."""
+        run_id = _new_run_id()
+        table.write.mode("errorifexists").parquet(f"{self._run_dir(run_id)}/{part}")
+        changes.select("change_seq").write.mode("errorifexists").parquet(f"{self._run_dir(run_id)}/{part}_changes")
+        self.spark.range(1).select(F.lit(run_id).alias("run_id")).write.parquet(f"{self.root}/commits/{run_id}")
+
+    def unsaved(self, part: str, changes: DataFrame) -> DataFrame:
+        """The edits that no saved ``part`` has taken in."""
+        paths = self.written(f"{part}_changes")
+        return changes.join(self.spark.read.parquet(*paths), "change_seq", "left_anti") if paths else changes
 
     def sale_ids(self) -> DataFrame:
         """Every sale id in use: the base ledger's and those of committed runs."""
@@ -100,7 +125,7 @@ class CheckoutStore:
         # The cart lines feed both the choice of checking-out carts and the ledger lines.
         lines = checkpointed(cart_ops.cart_lines(requests, edits, catalog))
         numbered = ops.checkout_lines(pending, lines, registry, self.sale_ids(), keep_cart=True)
-        run_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        run_id = _new_run_id()
         lines_path = f"{self._run_dir(run_id)}/lines"
         numbered.write.mode("errorifexists").parquet(lines_path)
         written = self.spark.read.parquet(lines_path)
@@ -128,7 +153,7 @@ def open_store(spark: SparkSession, root: str, store_root: str | None = None) ->
     """A checkout store over the typed catalog and ledger of the raw tables under ``root``."""
     return CheckoutStore(spark, store_root or work_dir(spark, "checkout"),
                          inputs.catalog(spark, root), inputs.lines(spark, root),
-                         inputs.raw(spark, root, "sale_ledger"))
+                         inputs.raw(spark, root, "sale_ledger"), inputs.registry(spark, root))
 
 
 def _cart_inputs(spark: SparkSession, root: str):

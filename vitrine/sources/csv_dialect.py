@@ -8,9 +8,12 @@ cannot be split, so read parallelism comes from the number of files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.session import checkpointed
+
 # The shop's own CSV headers mapped to our column names, in file order.
 PRODUCT_HEADERS = {
     "Cod_Produto": "product_id", "Imagem": "image", "Nome": "name", "Observações": "notes",
@@ -48,18 +51,28 @@ WRITE_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, headers: dict[str, str] | None = None) -> DataFrame:
-    """Read one CSV table as text columns, renamed from ``headers`` when given.
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read one CSV table as text columns. An empty field is null; a quoted empty field is the
+    empty string."""
+    return spark.read.options(**READ_OPTIONS).csv(path)
+
+
+def read_shop_file(spark: SparkSession, path: str, headers: dict[str, str]) -> DataFrame:
+    """One of the shop's files, or a folder of its parts, under our column names.
 
-    An empty field is null; a quoted empty field is the empty string. ``row_pos`` keeps
-    the file order: rows of one file are numbered in order within its single partition.
+    ``row_pos`` numbers the rows from 1: files in name order, then the rows of each file. Columns
+    that the file lacks are null. The text is parsed once, into the checkpoint folder: places
+    within a file are read off the task that parsed it, and must not change afterwards.
     """
-    df = spark.read.options(**READ_OPTIONS).csv(path)
-    if headers:
-        df = df.toDF(*[headers.get(c, c) for c in df.columns])
-    if "row_pos" not in df.columns:
-        df = df.withColumn("row_pos", F.monotonically_increasing_id())
-    return df
+    df = read_csv(spark, path).withColumns({"_file": F.col("_metadata.file_path"), "_at": F.monotonically_increasing_id()})
+    df = checkpointed(df.toDF(*[headers.get(c, c) for c in df.columns]))
+    # One row per file.
+    files = df.groupBy("_file").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select("_file", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    absent = {c: F.lit(None).cast("string") for c in headers.values() if c not in df.columns}
+    return (df.join(starts, "_file").withColumn("row_pos", F.col("_at") + F.col("_shift"))
+            .drop("_file", "_at", "_shift").withColumns(absent))
 
 
 def write_csv(df: DataFrame, path: str, headers: dict[str, str] | None = None,
@@ -76,22 +89,21 @@ def write_csv(df: DataFrame, path: str, headers: dict[str, str] | None = None,
 
 def scan_products(spark: SparkSession, path: str) -> DataFrame:
     """The shop's product file as raw catalog columns, in file order."""
-    return read_csv(spark, path, PRODUCT_HEADERS)
+    return read_shop_file(spark, path, PRODUCT_HEADERS)
 
 
 def scan_customers(spark: SparkSession, path: str) -> DataFrame:
     """The shop's customer file as raw registry columns, in file order."""
-    return read_csv(spark, path, CUSTOMER_HEADERS)
+    return read_shop_file(spark, path, CUSTOMER_HEADERS)
 
 
 def scan_sales(spark: SparkSession, path: str) -> DataFrame:
-    """The shop's sales file as raw ledger columns; a missing file gives an empty ledger."""
-    from pyspark.errors import AnalysisException
-
+    """The shop's sales file as raw ledger columns, in file order; a missing file gives an empty
+    ledger."""
     try:
-        return read_csv(spark, path, SALES_HEADERS).drop("row_pos")
+        return read_shop_file(spark, path, SALES_HEADERS)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
         schema = ", ".join(f"`{c}` string" for c in SALES_HEADERS.values())
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema + ", row_pos bigint")
