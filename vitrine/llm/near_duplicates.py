@@ -253,9 +253,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are the first of their group, with all their columns. Of rows
     that repeat an id, one stays; rows without an id all stay."""
-    dropped = near_duplicate_groups(docs).where("NOT kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    rest = docs.join(dropped, F.col("doc_id").cast("bigint") == F.col("_dropped"), "left_anti")
-    return rest.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(rest.where("doc_id IS NULL"))
+    ids = (near_duplicate_groups(docs).where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_id"))
+           .agg(F.bool_and("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows")))
+    marked = stored(ids.where("NOT _kept OR _rows > 1"), "near-duplicates")
+    # Only rows that repeat a kept id are brought together; all others stay where they are.
+    same_id = F.col("doc_id").cast("bigint") == F.col("_id")
+    repeated = docs.join(marked.where("_kept"), same_id, "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(marked, same_id, "left_anti").union(repeated)
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
