@@ -178,6 +178,19 @@ def test_toxic_texts_are_found_by_exact_neighbours(spark):
     assert toxicity.index_examples([], [], []).score(flat)[0].tolist() == [0.5] * 220
 
 
+def test_toxicity_does_not_depend_on_how_many_clean_texts_are_labelled(spark, monkeypatch):
+    rng = random.Random(4)
+    # Made-up texts: the word is in 40 of 50 toxic and in 60 of 600 clean ones, so it tells of a toxic text at 40 %.
+    texts = [_words(rng, 20) + (" zorgface" if k < 40 or 50 <= k < 110 else "") for k in range(650)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(k, int(k < 50)) for k in range(650)], "doc_id bigint, toxic int")
+    asked = flat_text(pa.array(["zorgface", "nothing known"]))
+    whole = toxicity.labelled_index(docs, labels, F.lit(True)).score(asked)[0]
+    monkeypatch.setattr(toxicity, "EXAMPLES", 50)
+    sampled = toxicity.labelled_index(docs, labels, F.lit(True)).score(asked)[0]
+    assert whole[0] < 0.5 and np.allclose(sampled, whole, atol=0.1)
+
+
 def _shingles(text):
     words = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in WORD.findall(text or "")]
     return frozenset(tuple(words[k:k + 5]) for k in range(max(len(words) - 4, 1))) if words else frozenset()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +26,9 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, ids: DataFrame, label: str, count: int) -> list[Row]:
-    """(doc_id, text, ``label``) of up to ``count`` documents of each label among ``ids``
-    (doc_id, ``label``): those whose ids hash lowest, so that every run takes the same.
+    """(doc_id, text, ``label``, n_labelled) of up to ``count`` documents of each label among
+    ``ids`` (doc_id, ``label``): those whose ids hash lowest, so that every run takes the same.
+    ``n_labelled`` is the number of all documents with that label among ``ids``.
 
     Only ids are joined and ranked. The chosen ones are at most ``count`` per label, so they can
     be sent to the documents, whose texts stay where they are.
@@ -38,6 +40,15 @@ def labelled_sample(docs: DataFrame, ids: DataFrame, label: str, count: int) ->
     place = (order / F.lit(2.0 ** 64) + 0.5) * F.col("_n")
     rank = F.row_number().over(Window.partitionBy(label).orderBy(order, "doc_id"))
     chosen = (ids.join(F.broadcast(ids.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))), label).where(place <= 2 * count)
-              .withColumn("_rank", rank).where(F.col("_rank") <= count).select("doc_id", F.col(label).alias("_label")).distinct())
+              .withColumn("_rank", rank).where(F.col("_rank") <= count).select("doc_id", F.col(label).alias("_label"), "_n").distinct())
     rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
-    return rows.select("doc_id", "text", F.col("_label").alias(label)).orderBy(order, "doc_id", "text").collect()
+    return (rows.select("doc_id", "text", F.col("_label").alias(label), F.col("_n").alias("n_labelled"))
+            .orderBy(order, "doc_id", "text").collect())
+
+
+def sample_weights(labels: np.ndarray, n_labelled: np.ndarray) -> np.ndarray:
+    """How many documents each one of a sample stands for, scaled to a mean of one: with these
+    weights every label has the share in the sample that it has among all labelled documents."""
+    _, at, sampled = np.unique(labels, return_inverse=True, return_counts=True)
+    weights = n_labelled / sampled[at]
+    return weights / weights.mean() if len(weights) else weights

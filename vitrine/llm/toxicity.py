@@ -5,8 +5,12 @@ words would only blur distances. Labelled examples lie in an inverted index whos
 cut into blocks of examples. The largest weight of a term in a block bounds the cosine of all
 its examples, so blocks are read from the highest bound down, and the search stops when no
 block can hold a nearer example: the neighbours are exact. They vote with weights that fall
-with their distance, and the share of toxic votes, drawn towards the share among all examples,
-is the score. The ids of the nearest examples are its evidence.
+with their distance, and the share of toxic votes, drawn towards the share among all labelled
+documents, is the score. The ids of the nearest examples are its evidence.
+
+Only so many documents of each label become examples, so the rarer label is often taken more
+completely. Each example therefore counts for as many labelled documents as it stands for, and
+all that are equally near vote, so a score does not drift as more documents are labelled.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.flat_text import FlatText, flat_text, slices
-from vitrine.llm.tables import corpus_table, labelled_sample
+from vitrine.llm.tables import corpus_table, labelled_sample, sample_weights
 
 #: At most so many labelled documents of each kind become examples.
 EXAMPLES = 2000
@@ -68,6 +72,7 @@ class ExampleIndex:
     rarity: np.ndarray
     doc_ids: np.ndarray
     toxic: np.ndarray
+    stands_for: np.ndarray
     example: np.ndarray
     weight: np.ndarray
     cuts: np.ndarray
@@ -85,12 +90,15 @@ class ExampleIndex:
         length = np.sqrt(np.bincount(text, weight ** 2, len(texts)))
         return text, term, weight / length[text]
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, count: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """The examples with the largest cosines, and these, in falling order."""
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, count: int = NEIGHBOURS,
+                ties: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """The examples with the largest cosines, and these, in falling order. With ``ties``, all
+        that are as near as the last one are added."""
+        slack = 1e-9 if ties else -1e-12
         bounds = weights @ self.highest[terms]
         found, cosines = np.zeros(0, int), np.zeros(0)
         for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(cosines) == count and bounds[block] <= cosines[-1] + 1e-12):
+            if bounds[block] <= 0 or (len(cosines) >= count and bounds[block] <= cosines[count - 1] - slack):
                 break
             scores = np.zeros(BLOCK)
             for term, weight in zip(terms, weights):
@@ -98,8 +106,10 @@ class ExampleIndex:
                 scores[self.example[part] - block * BLOCK] += weight * self.weight[part]
             near = np.flatnonzero(scores)
             found, cosines = np.append(found, near + block * BLOCK), np.append(cosines, scores[near])
-            order = np.lexsort((found, -cosines))[:count]
+            order = np.lexsort((found, -cosines))
             found, cosines = found[order], cosines[order]
+            kept = np.count_nonzero(cosines >= cosines[count - 1] - slack) if ties and len(cosines) > count else count
+            found, cosines = found[:kept], cosines[:kept]
         return found, np.minimum(cosines, 1.0)
 
     def score(self, texts: FlatText) -> tuple[np.ndarray, list[list[int]]]:
@@ -110,17 +120,19 @@ class ExampleIndex:
         for a, b in zip(begins.tolist(), np.append(begins[1:], len(text)).tolist()):
             key = term[a:b].tobytes() + weight[a:b].tobytes()
             if key not in seen:
-                near, cosines = self.nearest(term[a:b], weight[a:b])
-                votes = cosines ** 2
+                near, cosines = self.nearest(term[a:b], weight[a:b], ties=True)
+                votes = cosines ** 2 * self.stands_for[near]
                 seen[key] = ((votes @ self.toxic[near] + PRIOR_VOTES * self.share) / (votes.sum() + PRIOR_VOTES),
                              self.doc_ids[near[:3]].tolist())
             scores[text[a]], evidence[text[a]] = seen[key]
         return scores, evidence
 
 
-def index_examples(doc_ids: list[int], texts: list[str], toxic: list[int]) -> ExampleIndex:
-    """Choose the words and build the index. Without examples every score is one half."""
+def index_examples(doc_ids: list[int], texts: list[str], toxic: list[int], stands_for: np.ndarray | None = None) -> ExampleIndex:
+    """Choose the words and build the index. ``stands_for`` has the weight of each example, one
+    on average; by default all count the same. Without examples every score is one half."""
     flat, label = flat_text(pa.array(texts, pa.string())), np.array(toxic, float)
+    stands_for = np.ones(len(texts)) if stands_for is None else stands_for
     def distinct_words(first: int, part: FlatText) -> tuple[np.ndarray, np.ndarray]:
         text, word = letter_words(part)
         words, term = np.unique(word, return_inverse=True)
@@ -136,14 +148,15 @@ def index_examples(doc_ids: list[int], texts: list[str], toxic: list[int]) -> Ex
     chi_square = n * (has_toxic * n - has * n_toxic) ** 2 / np.maximum(spread, 1e-9)
     odds = (has_toxic + 0.5) * (n - n_toxic + 1) / ((has - has_toxic + 0.5) * (n_toxic + 1))
     used = (np.maximum(odds, 1 / odds) >= MIN_ODDS) & (chi_square >= MIN_CHI_SQUARE) & (has >= MIN_EXAMPLES) & (spread > 0)
-    share = (n_toxic + 1) / (len(texts) + 2)
-    index = ExampleIndex(words[used], np.log(1 + n / has[used]), np.array(doc_ids, np.int64), label, np.zeros(0, int),
-                         np.zeros(0), np.zeros((0, 1), int), np.zeros((0, 0)), share, share)
+    share = (label @ stands_for + 1) / (len(texts) + 2)
+    rarity = np.log(1 + n / np.bincount(term, stands_for[text], len(words))[used])
+    index = ExampleIndex(words[used], rarity, np.array(doc_ids, np.int64), label, stands_for, np.zeros(0, int), np.zeros(0),
+                         np.zeros((0, 1), int), np.zeros((0, 0)), share, share)
     weighted = ((first, index.vectors(part)) for first, part in _slices(flat))
     nothing = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
     text, term, weight = _joined([nothing, *((text + first, term, weight) for first, (text, term, weight) in weighted)])
     without = np.bincount(text, minlength=len(texts)) == 0
-    index.share_without = (label[without].sum() + share) / (without.sum() + 1)
+    index.share_without = (label[without] @ stands_for[without] + share) / (stands_for[without].sum() + 1)
     order = np.lexsort((text, term))
     text, term, index.weight = text[order], term[order], weight[order]
     blocks = -(-len(texts) // BLOCK)
@@ -160,7 +173,9 @@ def labelled_index(docs: DataFrame, labels: DataFrame, usable: Column) -> Exampl
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
     ids = docs.where(usable & F.col("text").isNotNull()).select("doc_id").join(known, "doc_id")
     rows = labelled_sample(docs, ids, "_toxic", EXAMPLES)
-    return index_examples([r.doc_id for r in rows], [r.text for r in rows], [r["_toxic"] for r in rows])
+    toxic = [r["_toxic"] for r in rows]
+    weights = sample_weights(np.array(toxic, int), np.array([r.n_labelled for r in rows], float))
+    return index_examples([r.doc_id for r in rows], [r.text for r in rows], toxic, weights)
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
