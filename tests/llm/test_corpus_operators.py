@@ -159,6 +159,21 @@ def test_quality_counts_and_line_labels(spark):
         assert list(best) == labels[at].tolist()
 
 
+def test_line_labels_do_not_depend_on_how_many_documents_are_labelled(spark, monkeypatch):
+    # Made-up texts, the same for all documents of a quality: any sample tells as much as the whole.
+    good, junk = "these are plain words.\nso are these, mostly\nBUY # NOW", "these are plain words.\nBUY # NOW\nBUY | 100 % $"
+    texts = [junk] * 10 + [good] * 60 + ["long " * quality_rules.TRAINING_BYTES] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(k, int(10 <= k < 70)) for k in range(72)], "doc_id bigint, quality int")
+    whole = quality_rules.trained_labeller(docs, labels)
+    monkeypatch.setattr(quality_rules, "TRAINING_DOCUMENTS", 5)
+    sampled = quality_rules.trained_labeller(docs, labels)
+    assert np.allclose(sampled.emit, whole.emit, atol=1e-3) and np.allclose(sampled.move, whole.move, atol=1e-3)
+    # The two long junk documents are not read, but they count.
+    repeated = quality_rules.fit_labeller(flat_text(pa.array([junk] * 12 + [good] * 60)), np.arange(72) >= 12)
+    assert np.allclose(sampled.emit, repeated.emit, atol=1e-3)
+
+
 def test_toxic_texts_are_found_by_exact_neighbours(spark):
     rng = random.Random(9)
     clean = [_words(rng, 60) for _ in range(200)]

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.flat_text import FlatText, flat_text, slices, windows
-from vitrine.llm.tables import corpus_table, labelled_sample
+from vitrine.llm.tables import corpus_table, labelled_sample, sample_weights
 
 MIN_WORDS = 50
 #: A text fails when more than this percentage of its words lies in repeated 3-word runs.
@@ -145,11 +145,13 @@ def _running_best(steps: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return out
 
 
-def fit_labeller(texts: FlatText, good: np.ndarray, rounds: int = 200, pull: float = 1e-3) -> LineLabeller:
+def fit_labeller(texts: FlatText, good: np.ndarray, rounds: int = 200, pull: float = 1e-3,
+                 stands_for: np.ndarray | None = None) -> LineLabeller:
     """Fit the field by gradient steps on the log-likelihood of the lines' labels.
 
     Only documents are labelled, so a line counts as content when its document is good and the
-    line is not a repeated one, and as boilerplate otherwise.
+    line is not a repeated one, and as boilerplate otherwise. The lines of a text count
+    ``stands_for`` times, by default once.
     """
     starts, _, _ = texts.words()
     lines = text_lines(texts, starts)
@@ -162,9 +164,11 @@ def fit_labeller(texts: FlatText, good: np.ndarray, rounds: int = 200, pull: flo
     if not len(labels):
         return model
     follows = np.diff(lines.text, prepend=-1) == 0
+    second = np.flatnonzero(follows)
+    times = np.ones(len(labels)) if stands_for is None else stands_for[lines.text]
     seen_moves = np.zeros((2, 2))
-    np.add.at(seen_moves, (labels[:-1][follows[1:]], labels[1:][follows[1:]]), 1)
-    seen = np.concatenate([lines.features.T @ labels, seen_moves.ravel()])
+    np.add.at(seen_moves, (labels[second - 1], labels[second]), times[second])
+    seen = np.concatenate([lines.features.T @ (times * labels), seen_moves.ravel()])
     mean, square = np.zeros_like(seen), np.zeros_like(seen)
     for turn in range(1, rounds + 1):
         scores = model.scores(lines.features)
@@ -179,11 +183,10 @@ def fit_labeller(texts: FlatText, good: np.ndarray, rounds: int = 200, pull: flo
         joint = ahead + behind
         total = np.logaddexp(joint[:, 0], joint[:, 1])
         content = np.exp(joint[:, 1] - total)
-        second = np.flatnonzero(follows)
         pair = (ahead[second - 1][:, :, None] + model.move + (scores + behind)[second][:, None, :])
-        moves = np.exp(pair - total[second][:, None, None]).sum(axis=0)
+        moves = np.einsum("n,nij->ij", times[second], np.exp(pair - total[second][:, None, None]))
         weights = np.concatenate([model.emit, model.move.ravel()])
-        slope = (seen - np.concatenate([lines.features.T @ content, moves.ravel()])) / len(labels) - pull * weights
+        slope = (seen - np.concatenate([lines.features.T @ (times * content), moves.ravel()])) / times.sum() - pull * weights
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         weights += 0.1 * (mean / (1 - 0.9 ** turn)) / (np.sqrt(square / (1 - 0.99 ** turn)) + 1e-9)
         model = LineLabeller(weights[:-4], weights[-4:].reshape(2, 2))
@@ -192,15 +195,19 @@ def fit_labeller(texts: FlatText, good: np.ndarray, rounds: int = 200, pull: flo
 
 def trained_labeller(docs: DataFrame, labels: DataFrame) -> LineLabeller:
     """Fit on a fixed sample: the ``TRAINING_DOCUMENTS`` labelled documents of either quality
-    whose ids hash lowest, among those of up to ``TRAINING_BYTES`` bytes. Without documents of
-    both kinds every line counts as content."""
+    whose ids hash lowest, among those of up to ``TRAINING_BYTES`` bytes. Each counts for as many
+    labelled documents of any length as it stands for, so the fit does not lean towards the
+    rarer quality as more documents are labelled. Without documents of both kinds every line
+    counts as content."""
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    ids = docs.where(F.octet_length("text") <= TRAINING_BYTES).select("doc_id").join(known, "doc_id")
-    sample = labelled_sample(docs.where(F.octet_length("text") <= TRAINING_BYTES), ids, "quality", TRAINING_DOCUMENTS)
+    short = F.octet_length("text") <= TRAINING_BYTES
+    ids = docs.where("text IS NOT NULL").select("doc_id", short.alias("_usable")).join(known, "doc_id")
+    sample = labelled_sample(docs.where(short), ids, "quality", TRAINING_DOCUMENTS, F.col("_usable"))
     good = np.array([r.quality == 1 for r in sample], bool)
     if good.all() or not good.any():
         return LineLabeller(np.eye(1, len(FEATURES))[0], np.zeros((2, 2)))
-    return fit_labeller(flat_text(pa.array([r.text for r in sample], pa.string())), good)
+    weights = sample_weights(good, np.array([r.n_labelled for r in sample], float))
+    return fit_labeller(flat_text(pa.array([r.text for r in sample], pa.string())), good, stands_for=weights)
 
 
 def quality_columns(texts: FlatText, model: LineLabeller) -> dict[str, np.ndarray]:

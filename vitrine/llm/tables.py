@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.session import work_dir
@@ -25,24 +25,27 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def labelled_sample(docs: DataFrame, ids: DataFrame, label: str, count: int) -> list[Row]:
+def labelled_sample(docs: DataFrame, ids: DataFrame, label: str, count: int, usable: Column | None = None) -> list[Row]:
     """(doc_id, text, ``label``, n_labelled) of up to ``count`` documents of each label among
     ``ids`` (doc_id, ``label``): those whose ids hash lowest, so that every run takes the same.
-    ``n_labelled`` is the number of all documents with that label among ``ids``.
+    ``n_labelled`` is the number of all documents with that label among ``ids``, also of those
+    that are not ``usable`` and so never chosen.
 
     Only ids are joined and ranked. The chosen ones are at most ``count`` per label, so they can
     be sent to the documents, whose texts stay where they are.
     """
+    usable = F.lit(True) if usable is None else usable
     ids = ids.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
+    sizes = ids.groupBy(label).agg(F.count_if(usable).alias("_n"), F.count(F.lit(1)).alias("_all"))
     # Hashes are spread evenly, so about 2 * count ids of a label lie below this place and are
     # ranked, however many there are.
     order = F.xxhash64("doc_id")
     place = (order / F.lit(2.0 ** 64) + 0.5) * F.col("_n")
     rank = F.row_number().over(Window.partitionBy(label).orderBy(order, "doc_id"))
-    chosen = (ids.join(F.broadcast(ids.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))), label).where(place <= 2 * count)
-              .withColumn("_rank", rank).where(F.col("_rank") <= count).select("doc_id", F.col(label).alias("_label"), "_n").distinct())
+    chosen = (ids.where(usable).join(F.broadcast(sizes), label).where(place <= 2 * count)
+              .withColumn("_rank", rank).where(F.col("_rank") <= count).select("doc_id", F.col(label).alias("_label"), "_all").distinct())
     rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
-    return (rows.select("doc_id", "text", F.col("_label").alias(label), F.col("_n").alias("n_labelled"))
+    return (rows.select("doc_id", "text", F.col("_label").alias(label), F.col("_all").alias("n_labelled"))
             .orderBy(order, "doc_id", "text").collect())
 
 
