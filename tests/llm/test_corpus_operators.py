@@ -255,6 +255,14 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert sorted(r.doc_id for r in rest.where("doc_id IS NOT NULL").collect()) == sorted({find(k) for k in range(len(texts))})
 
 
+def test_a_text_stays_when_its_id_is_also_that_of_a_copy(spark):
+    rng = random.Random(12)
+    x, y, z, v = (_words(rng, 60) for _ in range(4))
+    rows = [(3, x), (5, x), (5, y), (6, z), (7, z + " end"), (7, v), (8, v + " end"), (9, "once"), (9, "once"), (None, x)]
+    left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len(left) == 6 and {tuple(r) for r in left} == {(3, x), (5, y), (6, z), (8, v + " end"), (9, "once"), (None, x)}
+
+
 def test_near_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_duplicates, "TILE", 16)
     rng = np.random.default_rng(8)

@@ -252,14 +252,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are the first of their group, with all their columns. Of rows
-    that repeat an id, one stays; rows without an id all stay."""
-    ids = (near_duplicate_groups(docs).where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_id"))
-           .agg(F.bool_and("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows")))
-    marked = stored(ids.where("NOT _kept OR _rows > 1"), "near-duplicates")
-    # Only rows that repeat a kept id are brought together; all others stay where they are.
-    same_id = F.col("doc_id").cast("bigint") == F.col("_id")
-    repeated = docs.join(marked.where("_kept"), same_id, "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(marked, same_id, "left_anti").union(repeated)
+    that repeat an id, one whose own text is kept stays; rows without an id all stay. Texts that
+    share an id are told apart by a hash, and count as later than all others in their group."""
+    same_id, text_hash = F.col("doc_id").cast("bigint") == F.col("_id"), F.xxhash64("text")
+    repeated = stored(docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("bigint").alias("_id"))
+                      .agg(F.count(F.lit(1)).alias("_rows"), (F.min(text_hash) < F.max(text_hash)).alias("_differ"))
+                      .where("_rows > 1").select("_id", "_differ"), "near-duplicates")
+    # Positive numbers from 2 ** 62 on, above the ids of ordinary documents.
+    own = F.shiftrightunsigned(F.xxhash64("_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
+    rows = docs.join(repeated, same_id, "left").withColumn("_node", F.when(F.col("_differ"), own).otherwise(F.col("doc_id").cast("bigint")))
+    groups = near_duplicate_groups(rows.select(F.col("_node").alias("doc_id"), "text"))
+    dropped = stored(groups.where("NOT kept").select(F.col("doc_id").alias("_node")), "near-duplicates")
+    kept = rows.join(dropped, "_node", "left_anti").select(*docs.columns, "_id")
+    # Only rows that repeat an id are brought together; all others stay where they are.
+    return kept.where("_id IS NULL").union(kept.where("_id IS NOT NULL").dropDuplicates(["_id"])).drop("_id")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
