@@ -96,6 +96,18 @@ class FlatText:
         return hashes
 
 
+def byte_hashes(data: np.ndarray):
+    """A function of (starts, sizes) giving the hash of each span of ``data``; spans may overlap."""
+    up, down = _powers_up_to(len(data) + 1)
+    running = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_WEIGHT[data] * up[:len(data)], out=running[1:])
+
+    def hashes(starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+        return mix((running[starts + sizes] - running[starts]) * down[starts] + np.asarray(sizes).astype(np.uint64))
+
+    return hashes
+
+
 def flat_text(column: pa.Array) -> FlatText:
     """The column's texts without copying them (nulls count as empty)."""
     column = column.cast(pa.large_string())

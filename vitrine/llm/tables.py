@@ -25,6 +25,27 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Bits of the bitmap that ``maybe_among`` sends to every task: 8 MB, whatever the size of the data.
+BITMAP_BITS, BITMAP_PART = 1 << 26, 1 << 15
+
+
+def maybe_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``maybe``: false only where ``key`` is surely not in ``wanted``.
+
+    Used before a join that needs few of the rows, so that the texts of the others are not
+    shuffled. The keys become bits of a bitmap with a fixed size; with very many keys it holds
+    back fewer rows, and the join after it stays right. A null key is not among any.
+    """
+    bit = F.pmod(F.xxhash64(key), F.lit(BITMAP_BITS))
+    part, at = (bit / BITMAP_PART).cast("int"), bit % BITMAP_PART
+    bits = (wanted.where(F.col(key).isNotNull()).select(part.alias("_part"), at.alias("_at"))
+            .groupBy("_part").agg(F.bitmap_construct_agg("_at").alias("_bits")))
+    byte = F.conv(F.hex(F.expr("substring(_bits, int(_at div 8) + 1, 1)")), 16, 10).cast("int")
+    is_set = byte.bitwiseAND(F.expr("shiftleft(1, int(_at % 8))")) != 0
+    return (rows.withColumns({"_part": part, "_at": at}).join(F.broadcast(bits), "_part", "left")
+            .withColumn("maybe", F.col(key).isNotNull() & F.coalesce(is_set, F.lit(False))).drop("_part", "_at", "_bits"))
+
+
 def labelled_sample(docs: DataFrame, ids: DataFrame, label: str, count: int, usable: Column | None = None) -> list[Row]:
     """(doc_id, text, ``label``, n_labelled) of up to ``count`` documents of each label among
     ``ids`` (doc_id, ``label``): those whose ids hash lowest, so that every run takes the same.
