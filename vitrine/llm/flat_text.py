@@ -2,11 +2,13 @@
 
 A word is a run of bytes other than space, tab, newline, vertical tab, form feed and carriage
 return. Hashing works on all words of a slice at once: one running sum of weighted bytes gives
-the 64-bit hash of any span by a subtraction, so no Python string is made per word.
+the 64-bit hash of any span by a subtraction, so no Python string is made per word. Long spans
+are hashed one by one with BLAKE2.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +25,10 @@ _IS_WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
 _BYTE_WEIGHT = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _LOWER_WEIGHT = _BYTE_WEIGHT.copy()
 _LOWER_WEIGHT[65:91] = _BYTE_WEIGHT[97:123]
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+#: From this length on, different texts with equal running sums can be written on purpose.
+_LONG_SPAN = 256
 _BASE = 0x9E3779B97F4A7C15  # odd, so powers have inverses modulo 2**64
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -78,6 +84,10 @@ class FlatText:
         """A function of (starts, ends), disjoint spans in order, giving the hash of each."""
         weights = _LOWER_WEIGHT if fold_case else _BYTE_WEIGHT
 
+        def digest(a: int, b: int) -> int:
+            span = self.data[a:b]
+            return int.from_bytes(hashlib.blake2b((_LOWER[span] if fold_case else span).tobytes(), digest_size=8).digest())
+
         def hashes(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
             out = np.zeros(len(starts), np.uint64)
             # Running sums cover one stretch of spans at a time, whatever the size of the whole.
@@ -91,6 +101,8 @@ class FlatText:
                 np.cumsum(weights[self.data[low:high]] * up[:high - low], out=running[1:])
                 begin, end = starts[a:b] - low, ends[a:b] - low
                 out[a:b] = mix((running[end] - running[begin]) * down[begin] + (end - begin).astype(np.uint64))
+            for k in np.flatnonzero(ends - starts >= _LONG_SPAN).tolist():
+                out[k] = digest(starts[k], ends[k])
             return out
 
         return hashes

@@ -23,11 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.flat_text import flat_text, mix, shingle_sets, slices
-from vitrine.llm.tables import corpus_table, stored
+from vitrine.llm.tables import corpus_table, maybe_among, stored
 from vitrine.operators.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -123,6 +123,7 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     A centre's text is sent once for every ``MEMBERS_PER_TASK`` of its members, not once per
     pair, and a centre with very many members is spread over tasks.
     """
+    pairs = stored(pairs, "near-duplicates")
     members = pairs.groupBy("centre").agg(F.count(F.lit(1)).alias("_n"))
     parts = F.ceil(F.col("_n") / MEMBERS_PER_TASK).cast("int")
     dealt = (pairs.join(members, "centre")
@@ -130,7 +131,8 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = dealt.select("centre", "part", "member", F.col("member").alias("doc_id")).union(
         members.select("centre", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
                        F.lit(None).cast("bigint"), F.col("centre")))
-    rows = wanted.join(texts, "doc_id").select("centre", "part", "member", "text")
+    asked = pairs.select(F.explode(F.array("centre", "member")).alias("doc_id"))
+    rows = wanted.join(maybe_among(texts, asked, "doc_id").where("maybe"), "doc_id").select("centre", "part", "member", "text")
     n = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (rows.repartition(n, "centre", "part").sortWithinPartitions("centre", "part", F.col("member").asc_nulls_first())
             .mapInArrow(_confirmed, "centre bigint, member bigint"))
@@ -205,13 +207,13 @@ def remaining_links(members: DataFrame, texts: DataFrame) -> DataFrame:
 
     Strays are compared with their whole cluster, ``TILE`` documents by ``TILE`` at a time, so
     no pair is written out and a large cluster is spread over many tasks."""
-    docs = _clusters_apart(members)
+    docs = stored(_clusters_apart(members), "near-duplicates")
     tile = lambda parts: F.pmod(F.xxhash64("doc_id"), F.col(parts)).cast("int")
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
     rows = (docs.withColumn("j", tile("tiles")).withColumn("i", every("stray_tiles")).withColumn("stray", F.lit(False))
             .unionByName(docs.where("stray").withColumn("i", tile("stray_tiles")).withColumn("j", every("tiles"))))
     n = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (rows.join(texts, "doc_id").select("cluster", "i", "j", "stray", "doc_id", "root", "text")
+    return (rows.join(maybe_among(texts, docs, "doc_id").where("maybe"), "doc_id").select("cluster", "i", "j", "stray", "doc_id", "root", "text")
             .repartition(n, "cluster", "i", "j").sortWithinPartitions("cluster", "i", "j", "stray")
             .mapInArrow(_tile_links, "centre bigint, member bigint"))
 
@@ -231,7 +233,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = stored(known.groupBy("set_key").agg(F.min("doc_id").alias("first_id")), "near-duplicates")
     firsts = (known.join(classes, (known.set_key == classes.set_key) & (known.doc_id == classes.first_id))
               .select("doc_id", "n_shingles", "bands"))
-    members = stored(firsts.select("doc_id", "n_shingles", F.explode("bands").alias("band")), "near-duplicates")
+    # Most bands have one document and are not needed again.
+    members = stored(firsts.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+                     .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("band"))).where("_n > 1").drop("_n"), "near-duplicates")
     texts = texts.where("doc_id IS NOT NULL")
 
     alone = members.withColumn("root", F.col("doc_id"))
@@ -254,18 +258,21 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are the first of their group, with all their columns. Of rows
     that repeat an id, one whose own text is kept stays; rows without an id all stay. Texts that
     share an id are told apart by a hash, and count as later than all others in their group."""
-    same_id, text_hash = F.col("doc_id").cast("bigint") == F.col("_id"), F.xxhash64("text")
-    repeated = stored(docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("bigint").alias("_id"))
+    # Rows travel whole as one column, so no name of theirs can clash.
+    texts = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    text_hash = F.xxhash64("text")
+    repeated = stored(texts.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_id"))
                       .agg(F.count(F.lit(1)).alias("_rows"), (F.min(text_hash) < F.max(text_hash)).alias("_differ"))
                       .where("_rows > 1").select("_id", "_differ"), "near-duplicates")
     # Positive numbers from 2 ** 62 on, above the ids of ordinary documents.
     own = F.shiftrightunsigned(F.xxhash64("_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
-    rows = docs.join(repeated, same_id, "left").withColumn("_node", F.when(F.col("_differ"), own).otherwise(F.col("doc_id").cast("bigint")))
+    rows = (texts.join(repeated, F.col("doc_id") == F.col("_id"), "left")
+            .withColumn("_node", F.when(F.col("_differ"), own).otherwise(F.col("doc_id"))))
     groups = near_duplicate_groups(rows.select(F.col("_node").alias("doc_id"), "text"))
     dropped = stored(groups.where("NOT kept").select(F.col("doc_id").alias("_node")), "near-duplicates")
-    kept = rows.join(dropped, "_node", "left_anti").select(*docs.columns, "_id")
+    kept = rows.join(dropped, "_node", "left_anti").select("row", "_id")
     # Only rows that repeat an id are brought together; all others stay where they are.
-    return kept.where("_id IS NULL").union(kept.where("_id IS NOT NULL").dropDuplicates(["_id"])).drop("_id")
+    return kept.where("_id IS NULL").union(kept.where("_id IS NOT NULL").dropDuplicates(["_id"])).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

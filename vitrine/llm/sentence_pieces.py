@@ -1,8 +1,9 @@
 """SentencePiece BPE encoding and decoding in vectorised rounds.
 
 The characters of all distinct words of a slice lie in one flat array of symbols. In every
-round each word merges the pair whose joined piece scores best, the leftmost of equals: the
-smallest rank per word is a segmented minimum. Merged symbols are closed up, words without a
+round each word merges the pair whose joined piece scores best: the
+smallest rank per word is a segmented minimum. Where the same pair occurs again in the word,
+those merge in the same round, from left to right. Merged symbols are closed up, words without a
 pair left are done, and only the two pairs next to a merge are looked up again. This is the
 order in which the library merges, so the ids are the same.
 
@@ -14,7 +15,6 @@ from __future__ import annotations
 
 import codecs
 import hashlib
-import heapq
 import os
 import re
 from collections.abc import Iterator
@@ -32,9 +32,6 @@ from vitrine.llm.tables import corpus_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
-#: Rounds over longer words would take time in proportion to the square of their length; these
-#: merge with a heap instead, in the same order.
-LONG_WORD = 400
 _NONE = np.int64(1) << 62
 _SIDE = np.int64(1) << 31
 
@@ -68,7 +65,7 @@ class SentencePieces:
         self.pairs = np.array(sorted(joined), np.int64)
         self.ranks = np.array([joined[k][0] for k in self.pairs.tolist()], np.int64)
         self.joins = np.array([joined[k][1] for k in self.pairs.tolist()], np.int64)
-        self.joined = joined
+        self.longest = max(len(pieces[i]) for i in plain)
         # What each id stands for in decoded text.
         shown = [b"" if library.is_control(i) else b" \xe2\x81\x87 " if library.is_unknown(i)
                  else bytes([i - self.bytes_at]) if library.is_byte(i) else pieces[i].replace(MARK, " ").encode() for i in range(size)]
@@ -88,14 +85,27 @@ class SentencePieces:
     def merge(self, words: list[str]) -> list[list[int]]:
         """The ids of each word; characters without a piece become the ids of their bytes."""
         symbols = [[self.id_of.get(c, self.size + ord(c)) for c in word.replace(" ", MARK)] for word in words]
-        done = [None if len(s) <= LONG_WORD else self._merge_long(s) for s in symbols]
-        short = [k for k, found in enumerate(done) if found is None and symbols[k]]
-        if short:
-            for k, ids in zip(short, self._merge_rounds([symbols[k] for k in short])):
+        done = [()] * len(words)
+        filled = [k for k, s in enumerate(symbols) if s]
+        if filled:
+            for k, ids in zip(filled, self._merge_rounds([symbols[k] for k in filled])):
                 done[k] = ids
-        return [[i for s in ids or () for i in ([s] if s < self.size else [self.bytes_at + b for b in chr(s - self.size).encode()])]
+        return [[i for s in ids for i in ([s] if s < self.size else [self.bytes_at + b for b in chr(s - self.size).encode()])]
                 for ids in done]
 
+    def _waits(self, at: np.ndarray, symbol: np.ndarray, word: np.ndarray, rank: np.ndarray, join: np.ndarray) -> np.ndarray:
+        """Which merges have to wait for the next round. A merge may make a pair that scores better
+        than itself, and the library takes that one first. It can grow to the longest piece, so
+        later merges of the word within that reach wait."""
+        end = len(symbol) - 1
+        before, after = np.maximum(at - 1, 0), np.minimum(at + 2, end)
+        left = np.where(np.diff(at, prepend=-9) == 2, join[at], symbol[before])
+        better = (word[before] == word[at]) & (at > 0) & (self._look_up(left, join[at])[0] <= rank[at])
+        better |= (word[after] == word[at]) & (at + 2 <= end) & (self._look_up(join[at], symbol[after])[0] <= rank[at])
+        last = np.maximum.accumulate(np.where(better, np.arange(len(at)), -1))
+        last = np.append(-1, last[:-1])[:len(at)]
+        return (last >= 0) & (word[at[last]] == word[at]) & (at - at[last] <= self.longest)
+
     def _merge_rounds(self, symbols: list[list[int]]) -> list[list[int]]:
         lengths = np.array([len(s) for s in symbols])
         symbol = np.array([i for s in symbols for i in s], np.int64)
@@ -106,12 +116,17 @@ class SentencePieces:
         rank[last] = _SIDE - 1
         while len(symbol):
             first = np.flatnonzero(np.diff(word, prepend=-1))
-            best = np.minimum.reduceat(rank * _SIDE + np.arange(len(rank)), first)
-            merging = best >> 31 != _SIDE - 1
-            at = best[merging] & (_SIDE - 1)
+            lengths = np.diff(np.append(first, len(symbol)))
+            best = np.minimum.reduceat(rank, first)
+            merging = best != _SIDE - 1
+            at = np.flatnonzero((rank == np.repeat(best, lengths)) & (rank != _SIDE - 1))
+            # Of pairs that overlap, as in "aaaa", every other one merges.
+            apart = np.diff(at, prepend=-2) != 1
+            at = at[(at - np.maximum.accumulate(np.where(apart, at, 0))) % 2 == 0]
+            at = at[~self._waits(at, symbol, word, rank, join)]
             symbol[at] = join[at]
             last[at] = last[at + 1]
-            keep = np.repeat(merging, np.diff(np.append(first, len(symbol))))
+            keep = np.repeat(merging, lengths)
             ended_words.append(word[~keep])
             ended_symbols.append(symbol[~keep])
             keep[at + 1] = False
@@ -126,29 +141,6 @@ class SentencePieces:
         ends = np.cumsum(np.bincount(word, minlength=len(symbols))).tolist()
         return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
-    def _merge_long(self, symbols: list[int]) -> list[int]:
-        """The same merges for one word, with the next one taken from a heap."""
-        symbols, n = list(symbols), len(symbols)
-        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        heap = []
-
-        def offer(a: int, b: int) -> None:
-            if a >= 0 and b < n and (found := self.joined.get(symbols[a] * int(_SIDE) + symbols[b])):
-                heapq.heappush(heap, (found[0], a, b, symbols[a], symbols[b], found[1]))
-
-        for k in range(n - 1):
-            offer(k, k + 1)
-        while heap:
-            _, a, b, left, right, join = heapq.heappop(heap)
-            if symbols[a] != left or symbols[b] != right or after[a] != b:
-                continue
-            symbols[a], symbols[b], after[a] = join, -1, after[b]
-            if after[b] < n:
-                before[after[b]] = a
-            offer(before[a], a)
-            offer(a, after[a])
-        return [s for s in symbols if s >= 0]
-
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, with begin and end ids, and the number of ids of each."""
         column = pc.fill_null(column.cast(pa.large_string()), "")

@@ -127,9 +127,9 @@ class ExampleIndex:
             scores[text[a]], evidence[text[a]] = seen[key]
         return scores, evidence
 
-    def predicted(self, scores: np.ndarray) -> np.ndarray:
-        """Whether texts with these scores count as toxic. Without examples of both labels nothing
-        is known about any text, and none does."""
+    def rejected(self, scores: np.ndarray) -> np.ndarray:
+        """Whether to drop texts with these scores. Without examples of both labels nothing is
+        known about any text, and none is dropped."""
         return (scores >= TOXIC_SCORE) & (len(np.unique(self.toxic)) == 2)
 
 
@@ -184,13 +184,13 @@ def labelled_index(docs: DataFrame, labels: DataFrame, usable: Column) -> Exampl
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): ``score``, ``predicted`` (1 from a score of one half,
-    if there are examples of both labels) and ``evidence``, the ids of its nearest examples. A null or empty text has no known word
-    and gets the share of toxic ones among such examples. Other columns are ignored."""
+    """Per row of ``docs`` (doc_id, text): ``score``, ``predicted`` (1 from a score of one half)
+    and ``evidence``, the ids of its nearest examples. A null or empty text has no known word and
+    gets the share of toxic ones among such examples. Other columns are ignored."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             scores, evidence = index.score(flat_text(batch.column("text")))
-            yield pa.record_batch([batch.column("doc_id"), pa.array(scores), pa.array(index.predicted(scores).astype(np.int32)),
+            yield pa.record_batch([batch.column("doc_id"), pa.array(scores), pa.array((scores >= TOXIC_SCORE).astype(np.int32)),
                                    pa.array(evidence, pa.list_(pa.int64()))], ["doc_id", "score", "predicted", "evidence"])
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
@@ -198,11 +198,11 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
 
 
 def drop_toxic_documents(docs: DataFrame, index: ExampleIndex) -> DataFrame:
-    """The rows of ``docs`` that are not predicted toxic, with all their columns: every row
+    """The rows of ``docs`` that do not score as toxic, with all their columns: every row
     if there are no examples of both labels."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            yield batch.filter(pa.array(~index.predicted(index.score(flat_text(batch.column("text")))[0])))
+            yield batch.filter(pa.array(~index.rejected(index.score(flat_text(batch.column("text")))[0])))
 
     return docs.mapInArrow(keep, docs.schema)
 
