@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 import rows
 from compare import assert_same
 from vitrine.functions.formatting import brl
-from vitrine.operators import identity, modeling, sketches
+from vitrine.operators import demand, identity, modeling, sketches
 from vitrine.operators import master_data as md
 from vitrine.operators.typed import ledger_lines
 from vitrine.plans import checkout, inputs, master_data, report
@@ -221,19 +221,36 @@ def test_recommendations_beat_popularity_on_held_out_sales(spark, mid_root):
     assert hits > baseline
 
 
-def test_forecasts_beat_a_zero_forecast_and_keep_the_volume_on_held_out_weeks(spark, mid_root):
-    cutoff = dt.datetime(2026, 11, 2)
-    train, test = _split(spark, mid_root, cutoff)
-    forecast = modeling.demand_forecast(train, horizon=4)
-    actual = (modeling.weekly_units(inputs.lines(spark, mid_root))
-              .where(F.col("week_start") >= F.lit(cutoff.date())))
-    scored = forecast.join(actual, ["product_id", "week_start"])
-    errors = scored.select(F.avg((F.col("forecast_units") - F.col("units")) ** 2).alias("model"),
-                           F.avg(F.col("units").cast("double") ** 2).alias("zero"),
-                           (F.sum("forecast_units") / F.sum("units")).alias("volume")).collect()[0]
-    assert scored.count() > 0
-    assert errors.model < errors.zero
-    assert 0.75 < errors.volume < 1.33
+def test_forecasts_are_no_worse_than_the_mean_on_held_out_weeks(spark, mid_root):
+    squares = {"forecast": 0.0, "mean": 0.0}
+    volume = {"forecast": 0.0, "sold": 0}
+    for cutoff in (dt.datetime(2025, 12, 29), dt.datetime(2026, 5, 4), dt.datetime(2026, 8, 3), dt.datetime(2026, 11, 2)):
+        train, test = _split(spark, mid_root, cutoff)
+        sold = {r.product_id: r.units for r in test.where(F.col("sold_at") < cutoff + dt.timedelta(days=28))
+                .groupBy("product_id").agg(F.sum("qty").alias("units")).collect()}
+        days = (cutoff - train.agg(F.min("sold_at")).first()[0]).days + 1
+        means = {r.product_id: 28 * r.units / days for r in train.groupBy("product_id").agg(F.sum("qty").alias("units")).collect()}
+        forecast = {r.product_id: r.units for r in demand.demand_forecast(train).groupBy("product_id").agg(
+            F.sum("forecast_units").alias("units")).collect()}
+        assert forecast.keys() == means.keys() and min(forecast.values()) >= 0
+        for name, found in (("forecast", forecast), ("mean", means)):
+            squares[name] += sum((found[p] - (sold.get(p) or 0)) ** 2 for p in found)
+        volume["forecast"] += sum(forecast.values())
+        volume["sold"] += sum(sold.get(p) or 0 for p in forecast)
+    assert squares["forecast"] <= squares["mean"]
+    assert 0.8 < volume["forecast"] / volume["sold"] < 1.25
+
+
+def test_orders_cover_the_forecast_with_the_fewest_packs(spark, mid_root):
+    plan = demand.reorder_plan(inputs.lines(spark, mid_root), inputs.catalog(spark, mid_root), inputs.supply(spark, mid_root)).collect()
+    assert len(plan) == len({r.product_id for r in plan}) > 100
+    for r in plan:
+        if r.lead_time_days is None:
+            assert r.forecast_units is None and r.order_qty is None
+            continue
+        pack = max(r.pack_size or 1, 1)
+        assert r.order_qty % pack == 0 and r.stock + r.order_qty >= r.forecast_units >= 0
+        assert r.order_qty == 0 or r.stock + r.order_qty - pack < r.forecast_units
 
 
 def test_segments_separate_customers(spark, mid_root):

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 import rows
-from vitrine.functions.formatting import brl, percent_text, sale_time_text
+from vitrine.functions.formatting import brl, brl_markdown, percent_text, sale_time_text
 from vitrine.functions.text import theme_key
 from vitrine.operators import carts as cart_ops
 from vitrine.operators import catalog as cat_ops
@@ -359,3 +359,10 @@ def test_time_differences_ignore_the_session_clock_change(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [r.delay_hours for r in late] == [26.0]
+
+
+def test_currency_text_of_what_is_no_number_stays_as_it_is(spark):
+    texts = ["1234.5", "-3", "1,5", "R$ 10", "abc", "", None]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(brl("t").alias("a"), brl_markdown("t").alias("b")).collect()
+    assert [r.a for r in found] == ["R$ 1.234,50", "R$ -3,00", "1,5", "R$ 10", "abc", "", None]
+    assert [r.b for r in found] == ["R\\$ 1.234,50", "R\\$ -3,00", "1,5", "R$ 10", "abc", "", None]

@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.plans import audit, carts, catalog, checkout, master_data, mining, models, report, sales, shop_day, storage
+from vitrine.plans import audit, carts, catalog, checkout, master_data, merging, mining, models, report, sales, shop_day, storage
 
 # Jobs by name; each takes (spark, root) and returns a DataFrame.
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -28,7 +28,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
                  "monthly_theme_revenue", "customer_value", "discount_mix", "rfm_scores",
                  "monthly_cohort_retention", "purchase_intervals", "cumulative_monthly_revenue",
                  "top_products_by_revenue", "revenue_by_state", "person_type_mix", "occasion_category_revenue"]),
-        (catalog, ["effective_prices", "format_brl_markdown", "active_product_names", "customer_names",
+        (catalog, ["effective_prices", "price_list", "format_brl_markdown", "active_product_names", "customer_names",
                    "inventory_value_by_category", "low_stock_alerts", "dormant_products", "price_drift",
                    "next_ids", "duplicate_registry_names"]),
         (audit, ["check_domains", "replayed_lines", "orphan_lines", "late_lines", "total_mismatch_lines"]),
@@ -36,7 +36,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         (carts, ["suggest_cart_customers", "resolve_cart_customer", "resolve_product_name", "admit_cart_requests", "available_stock",
                  "quantity_bounds", "price_cart_lines", "apply_cart_edits", "cart_totals", "assign_sale_ids",
                  "decrement_stock"]),
-        (checkout, ["checkout_carts", "replay_checkout_batch"]),
+        (checkout, ["checkout_carts", "serve_carts_in_turn", "replay_checkout_batch"]),
         (master_data, ["apply_product_edits", "apply_customer_edits", "validate_products", "validate_customers",
                        "prepare_product_save", "prepare_customer_save", "save_products", "save_customers"]),
         (storage, ["import_products", "import_customers", "import_sales", "partition_ledger_by_month",
@@ -44,7 +44,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         (mining, ["product_pair_affinity", "frequent_itemsets", "approx_monthly_distinct_customers",
                   "approx_line_total_quantiles", "approx_top_products", "customer_identity_clusters",
                   "customer_merge_preview", "product_price_history"]),
-        (models, ["product_recommendations", "demand_forecast", "customer_segments"]),
+        (merging, ["merge_customers"]),
+        (models, ["product_recommendations", "demand_forecast", "reorder_plan", "customer_segments"]),
     )
     for name in names
 }

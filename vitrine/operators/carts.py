@@ -97,7 +97,7 @@ def resolve_product_name(requests: DataFrame, catalog: DataFrame) -> DataFrame:
             .select("cart_id", "seq", "product_name", "resolved_id"))
 
 
-def _product_facts(catalog: DataFrame) -> DataFrame:
+def product_facts(catalog: DataFrame) -> DataFrame:
     """Per product id, from its first catalog row: whether it is active and its opening stock."""
     return (first_products(catalog, "active", "stock")
             .select("product_id", F.col("active").alias("_active"),
@@ -197,7 +197,7 @@ def admit_cart_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     does not grow with the size of a cart, and only the rows after a group's first refusal
     are decided one at a time.
     """
-    facts = _product_facts(catalog)
+    facts = product_facts(catalog)
     reqs = (resolved_requests(requests, catalog)
             .join(facts, "product_id", "left"))
     eligible = (F.col("product_id").isNotNull() & F.coalesce(F.col("_active"), F.lit(False))
@@ -222,7 +222,7 @@ def reserved_quantity(admissions: DataFrame) -> DataFrame:
 
 def available_stock(admissions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per (cart, requested product): opening stock minus what the cart's admitted requests hold."""
-    facts = _product_facts(catalog)
+    facts = product_facts(catalog)
     pairs = reserved_quantity(admissions)
     return (pairs.join(facts, "product_id", "left")
             .select("cart_id", "product_id",

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.formatting import brl_markdown
-from vitrine.functions.parsing import read_whole
+from vitrine.functions.formatting import brl, brl_markdown
+from vitrine.functions.parsing import active_flag, money2, read_price, read_whole
 from vitrine.operators.numbering import global_positions
 from vitrine.operators.sales_analytics import units
 from vitrine.operators.typed import first_rows
@@ -36,6 +36,19 @@ def price_labels(catalog: DataFrame) -> DataFrame:
             .select("row_pos", "product_id", "sale_price", brl_markdown("sale_price").alias("price_text")))
 
 
+def price_list(raw: DataFrame) -> DataFrame:
+    """The printed price list of the raw catalog: its active rows by category (none last), then
+    name, with the selling price as currency text. A list price that is no number is shown as
+    it was typed."""
+    typed = raw.where(active_flag("status")).select(
+        "row_pos", "category", "name", "list_price", sale_price(read_price("list_price"), money2("promo_price")).alias("price"))
+    text = lambda write: F.coalesce(write("price"), F.col("list_price"))
+    order = [F.col("category").asc_nulls_last(), F.col("name").asc(), F.col("row_pos").asc()]
+    return (global_positions(typed, order, "_pos")
+            .select("row_pos", (F.col("_pos") + 1).cast("bigint").alias("position"), "category", "name",
+                    text(brl).alias("price_text"), text(brl_markdown).alias("price_markdown")))
+
+
 def ordered_names(names: DataFrame) -> DataFrame:
     """Distinct names with their 1-based position in code-point order.
 

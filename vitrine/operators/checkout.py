@@ -15,17 +15,20 @@ LEDGER_LINE_COLUMNS = ("sale_id", "line_no", "sold_at", "customer_id", "theme",
                        "unit_price", "discount_pct", "total", "note", "batch_id")
 
 
-def checking_out(carts: DataFrame, lines: DataFrame, registry: DataFrame) -> DataFrame:
-    """Carts that check out: a checkout time, a resolved customer and at least one line."""
+def ready_carts(carts: DataFrame, registry: DataFrame) -> DataFrame:
+    """Carts with a checkout time and a resolved customer."""
     customers = resolve_cart_customer(carts, registry).where(F.col("customer_id").isNotNull())
-    with_lines = lines.select("cart_id").distinct()
     return (carts.where(F.col("checkout_at").isNotNull())
             .join(customers.select("cart_id", "customer_id"), "cart_id")
-            .join(with_lines, "cart_id", "left_semi")
             .select("cart_id", "customer_id", "theme", "batch_id",
                     F.date_trunc("second", F.col("checkout_at")).cast("timestamp_ntz").alias("sold_at")))
 
 
+def checking_out(carts: DataFrame, lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """Carts that check out: a checkout time, a resolved customer and at least one line."""
+    return ready_carts(carts, registry).join(lines.select("cart_id").distinct(), "cart_id", "left_semi")
+
+
 def assign_sale_ids(checkouts: DataFrame, ledger: DataFrame) -> DataFrame:
     """Next consecutive sale ids after the highest ``sale_id`` of ``ledger`` (any table of
     ledger rows, copies included), in (sold_at, cart_id) order.

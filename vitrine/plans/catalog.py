@@ -11,7 +11,7 @@ from vitrine.operators import catalog as cat
 from vitrine.plans import inputs
 from vitrine.plans.report import _brl_sql
 from vitrine.plans.sales import LINES_CTE
-from vitrine.sources.raw import SALE_LEDGER
+from vitrine.sources.raw import PRODUCT_CATALOG, SALE_LEDGER
 
 # The catalog as the import types it.
 TYPED_CATALOG_CTE = r"""
@@ -53,6 +53,24 @@ SELECT row_pos, product_id, {SALE_PRICE_SQL} AS sale_price,
 FROM typed_catalog"""
 
 
+def price_list(spark: SparkSession, root: str) -> DataFrame:
+    """The price list by category, with prices as currency text."""
+    return cat.price_list(inputs.raw(spark, root, PRODUCT_CATALOG))
+
+
+PRICE_LIST_SQL = f"""
+WITH {TYPED_CATALOG_CTE.strip()},
+listed AS (
+  SELECT row_pos, category, name, as_typed, {SALE_PRICE_SQL} AS price
+  FROM typed_catalog JOIN (SELECT row_pos, list_price AS as_typed FROM product_catalog) USING (row_pos)
+  WHERE active
+)
+SELECT row_pos, row_number() OVER (ORDER BY category NULLS LAST, name, row_pos) AS position, category, name,
+       coalesce({_brl_sql("price")}, as_typed) AS price_text,
+       coalesce({_brl_sql("price", "R\\$ ")}, as_typed) AS price_markdown
+FROM listed"""
+
+
 def active_product_names(spark: SparkSession, root: str) -> DataFrame:
     """Distinct names of active products in code-point order."""
     return cat.active_product_names(inputs.catalog(spark, root))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import carts as cart_ops
 from vitrine.operators import checkout as ops
+from vitrine.operators.serving import admit_in_turn
 from vitrine.plans import inputs
 from vitrine.session import checkpointed, work_dir
 from vitrine.sources.store import FileSystem
@@ -115,17 +116,28 @@ class CheckoutStore:
         return self.base_sale_ids if added is None else self.base_sale_ids.unionByName(added.select("sale_id"))
 
     def stage(self, carts: DataFrame, requests: DataFrame, edits: DataFrame,
-              registry: DataFrame) -> StagedRun | None:
-        """Write the lines and catalog of all pending carts; None when nothing is pending."""
+              registry: DataFrame, in_turn: bool = False) -> StagedRun | None:
+        """Write the lines and catalog of all pending carts; None when nothing is pending.
+
+        Carts do not see each other's claims, unless they are served ``in_turn``: then each gets
+        what is left of the stock after all carts that checked out before it, and one that gets
+        nothing is done too.
+        """
         catalog = self.catalog()
-        pending = carts
-        added = self.new_lines()
-        if added is not None:
-            pending = pending.join(added.select("cart_id").distinct(), "cart_id", "left_anti")
+        pending, run_id = carts, _new_run_id()
+        for done in (self.written("lines"), self.written("served")):
+            if done:
+                pending = pending.join(self.spark.read.parquet(*done).select("cart_id").distinct(), "cart_id", "left_anti")
+        if in_turn:
+            served = f"{self._run_dir(run_id)}/served"
+            ops.ready_carts(pending, registry).select("cart_id", "sold_at").write.mode("errorifexists").parquet(served)
+            admissions = admit_in_turn(self.spark.read.parquet(served), requests, edits, catalog)
+            lines = cart_ops.apply_cart_edits(cart_ops.price_cart_lines(admissions, requests, catalog), edits)
+        else:
+            lines = cart_ops.cart_lines(requests, edits, catalog)
         # The cart lines feed both the choice of checking-out carts and the ledger lines.
-        lines = checkpointed(cart_ops.cart_lines(requests, edits, catalog))
+        lines = checkpointed(lines)
         numbered = ops.checkout_lines(pending, lines, registry, self.sale_ids(), keep_cart=True)
-        run_id = _new_run_id()
         lines_path = f"{self._run_dir(run_id)}/lines"
         numbered.write.mode("errorifexists").parquet(lines_path)
         written = self.spark.read.parquet(lines_path)
@@ -142,8 +154,8 @@ class CheckoutStore:
         record.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/commits/{run.run_id}")
 
     def run(self, carts: DataFrame, requests: DataFrame, edits: DataFrame,
-            registry: DataFrame) -> StagedRun | None:
-        staged = self.stage(carts, requests, edits, registry)
+            registry: DataFrame, in_turn: bool = False) -> StagedRun | None:
+        staged = self.stage(carts, requests, edits, registry, in_turn)
         if staged is not None:
             self.commit(staged)
         return staged
@@ -161,14 +173,26 @@ def _cart_inputs(spark: SparkSession, root: str):
             inputs.registry(spark, root))
 
 
+def _committed_lines(store: CheckoutStore) -> DataFrame:
+    added = store.new_lines()
+    if added is None:
+        return store.spark.createDataFrame([], store.base_ledger.select(*ops.LEDGER_LINE_COLUMNS).schema)
+    return added.select(*ops.LEDGER_LINE_COLUMNS)
+
+
 def checkout_carts(spark: SparkSession, root: str) -> DataFrame:
     """Run checkout once and return the ledger lines it committed."""
     store = open_store(spark, root)
     store.run(*_cart_inputs(spark, root))
-    added = store.new_lines()
-    if added is None:
-        return spark.createDataFrame([], store.base_ledger.select(*ops.LEDGER_LINE_COLUMNS).schema)
-    return added.select(*ops.LEDGER_LINE_COLUMNS)
+    return _committed_lines(store)
+
+
+def serve_carts_in_turn(spark: SparkSession, root: str) -> DataFrame:
+    """Sell the carts one after another, each from the stock that earlier ones left, so that no
+    stock is promised twice. Returns the ledger lines."""
+    store = open_store(spark, root)
+    store.run(*_cart_inputs(spark, root), in_turn=True)
+    return _committed_lines(store)
 
 
 def replay_checkout_batch(spark: SparkSession, root: str) -> DataFrame:

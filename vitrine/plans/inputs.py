@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators.typed import distinct_lines, ledger_lines, typed_catalog, typed_registry
 from vitrine.sources.raw import (CART_EDIT, CART_HEADER, CART_REQUEST, CUSTOMER_EDIT,
-                                 CUSTOMER_REGISTRY, PRODUCT_CATALOG, PRODUCT_EDIT, SALE_LEDGER, SALE_PAYMENT,
+                                 CUSTOMER_REGISTRY, PRODUCT_CATALOG, PRODUCT_EDIT, PRODUCT_SUPPLY, SALE_LEDGER, SALE_PAYMENT,
                                  read_table)
 
 
@@ -54,3 +54,7 @@ def customer_edits(spark: SparkSession, root: str) -> DataFrame:
 
 def payments(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, SALE_PAYMENT)
+
+
+def supply(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, PRODUCT_SUPPLY)

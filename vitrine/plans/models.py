@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.operators import modeling
+from vitrine.operators import demand, modeling
 from vitrine.operators.catalog import first_products
 from vitrine.plans import inputs
 
@@ -26,7 +26,12 @@ def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Units per product on sale for each of the four weeks after the ledger's last week."""
-    return modeling.demand_forecast(inputs.lines(spark, root)).join(_on_sale(spark, root), "product_id", "left_semi")
+    return demand.demand_forecast(inputs.lines(spark, root)).join(_on_sale(spark, root), "product_id", "left_semi")
+
+
+def reorder_plan(spark: SparkSession, root: str) -> DataFrame:
+    """What to order of each product on sale to cover demand over the supplier's lead time."""
+    return demand.reorder_plan(inputs.lines(spark, root), inputs.catalog(spark, root), inputs.supply(spark, root))
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:

@@ -13,9 +13,10 @@ CART_EDIT = "cart_edit"
 PRODUCT_EDIT = "product_edit"
 CUSTOMER_EDIT = "customer_edit"
 SALE_PAYMENT = "sale_payment"
+PRODUCT_SUPPLY = "product_supply"
 
 RAW_TABLES = (PRODUCT_CATALOG, CUSTOMER_REGISTRY, SALE_LEDGER, CART_HEADER, CART_REQUEST,
-              CART_EDIT, PRODUCT_EDIT, CUSTOMER_EDIT, SALE_PAYMENT)
+              CART_EDIT, PRODUCT_EDIT, CUSTOMER_EDIT, SALE_PAYMENT, PRODUCT_SUPPLY)
 
 # Raw product catalog columns in file order.
 CATALOG_COLUMNS = ("product_id", "row_pos", "image", "name", "notes", "list_price", "stock",

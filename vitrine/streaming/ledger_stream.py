@@ -59,34 +59,17 @@ def ledger_stream(spark: SparkSession, source: str, files_per_batch: int | None
     return reader.parquet(source)
 
 
-def _fresh_lines(batch: DataFrame, epoch_id: int, path: str) -> DataFrame:
-    """Store the lines of a micro-batch that no earlier one has stored under ``path``, and
-    return them. Lines are told apart by key alone, so neither arrival order nor any date in
-    them can drop an original. Sale ids rise with time, so the ids of the batch let the scan
-    of stored lines skip most files."""
-    spark, fs = batch.sparkSession, FileSystem(batch.sparkSession)
-    typed = type_ledger(batch).dropDuplicates(LINE_KEY)
-    earlier = [folder for number, folder in _complete(fs, path, "epoch") if number < epoch_id]
-    if earlier:
-        low, high = batch.agg(F.min("sale_id"), F.max("sale_id")).first()
-        stored = spark.read.parquet(*earlier).select(*LINE_KEY)
-        if low is not None:
-            stored = stored.where(F.col("sale_id").between(low, high))
-        typed = typed.join(stored, LINE_KEY, "left_anti")
-    attempt = f"{path}/epoch={epoch_id:012d}/attempt={uuid.uuid4().hex[:12]}"
-    typed.write.mode("errorifexists").parquet(attempt)
-    return spark.read.schema(typed.schema).parquet(attempt)
+def distinct_lines(stream: DataFrame) -> DataFrame:
+    """Typed lines of the stream, each once, whenever its copies arrive. Spark's state keeps the
+    keys seen so far. There is no watermark: neither the order of arrival nor a wrong date can
+    make a line late."""
+    return type_ledger(stream).dropDuplicates(LINE_KEY)
 
 
 def ingest_ledger(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Keep a typed ledger table with one row per (sale_id, line_no).
-
-    Every micro-batch is compared with the lines stored before it, so a copy is dropped and an
-    original kept whenever they arrive. A micro-batch that is run again after a stop writes a
-    new attempt, of which readers use one.
-    """
-    return (stream.writeStream.foreachBatch(lambda batch, epoch_id: _fresh_lines(batch, epoch_id, table_dir) and None)
-            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    """Keep a typed ledger table with one row per (sale_id, line_no). A micro-batch that is run
+    again after a stop writes a new attempt, of which readers use one."""
+    return _start_logged(distinct_lines(stream), table_dir, checkpoint_dir)
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -120,20 +103,17 @@ def _complete(fs: FileSystem, path: str, prefix: str) -> list[tuple[int, str]]:
     return found
 
 
-def read_update_log(spark: SparkSession, path: str, key: list[str], schema: T.StructType,
-                    before: int | None = None) -> DataFrame:
+def read_update_log(spark: SparkSession, path: str, key: list[str], schema: T.StructType) -> DataFrame:
     """The current rows of an update log: for each key, its row from the latest epoch.
 
     Reading starts from the newest complete compaction (see :func:`compact_update_log`) and
     adds the epochs after it. Only attempts with a ``_SUCCESS`` marker count, one per epoch;
-    all of them are read in one scan. With ``before``, the log counts as it was before that
-    epoch.
+    all of them are read in one scan.
     """
     fs = FileSystem(spark)
-    compactions = [c for c in _complete(fs, path, "compacted") if before is None or c[0] < before]
+    compactions = _complete(fs, path, "compacted")
     since = compactions[-1][0] if compactions else -1
-    epochs = [folder for number, folder in _complete(fs, path, "epoch")
-              if number > since and (before is None or number < before)]
+    epochs = [folder for number, folder in _complete(fs, path, "epoch") if number > since]
     fields = schema.fieldNames()
     frames = []
     if compactions:
@@ -181,26 +161,6 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
-def _running_totals(stream: DataFrame, log_dir: str, checkpoint_dir: str, counted, key: list[str], sums: list[str],
-                    schema: T.StructType) -> StreamingQuery:
-    """Keep running sums per key in an update log. ``counted`` sums the fresh lines of a
-    micro-batch; these are added to the totals that the log held before it. No watermark is
-    involved, so a line with a wrong date cannot make others late; the log holds one row per
-    key and the lines seen so far."""
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        added = counted(_fresh_lines(batch, epoch_id, f"{log_dir}/lines"))
-        held = read_update_log(batch.sparkSession, log_dir, key, schema, before=epoch_id)
-        held = held.select(*[F.col(k).alias(f"_{k}") for k in key], *[F.col(c).alias(f"_{c}") for c in sums])
-        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]
-        total = {c: (F.col(c) + F.coalesce(f"_{c}", F.lit(0))).cast(schema[c].dataType) for c in sums}
-        updated = added.join(held, same, "left").withColumns(total).select(*schema.fieldNames())
-        _update_log(log_dir)(updated, epoch_id)
-
-    return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True).start())
-
-
 def hourly_revenue(stream: DataFrame, log_dir: str, checkpoint_dir: str,
                    allowed_lateness_hours: int = 24) -> StreamingQuery:
     """Running revenue per clock hour of ``sold_at``.
@@ -212,13 +172,10 @@ def hourly_revenue(stream: DataFrame, log_dir: str, checkpoint_dir: str,
     start = F.date_trunc("hour", F.col("sold_at")).cast("timestamp_ntz")
     end = start + F.expr("INTERVAL 1 HOUR")
 
-    def counted(lines: DataFrame) -> DataFrame:
-        in_time = F.col("written_at") < end + F.expr(f"INTERVAL {int(allowed_lateness_hours)} HOURS")
-        return (lines.where(in_time).groupBy(start.alias("window_start"), end.alias("window_end"))
-                .agg(F.count(F.lit(1)).alias("n_lines"),
-                     F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(38,6)").alias("revenue")))
-
-    return _running_totals(stream, log_dir, checkpoint_dir, counted, ["window_start"], ["n_lines", "revenue"], HOURLY_SCHEMA)
+    in_time = F.col("written_at") < end + F.expr(f"INTERVAL {int(allowed_lateness_hours)} HOURS")
+    hours = (distinct_lines(stream).where(in_time).groupBy(start.alias("window_start"), end.alias("window_end"))
+             .agg(F.count(F.lit(1)).alias("n_lines"), F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(38,6)").alias("revenue")))
+    return _start_logged(hours, log_dir, checkpoint_dir)
 
 
 DAILY_UNITS_SCHEMA = T.StructType([
@@ -233,13 +190,11 @@ def daily_product_units(stream: DataFrame, log_dir: str, checkpoint_dir: str,
                         allowed_lateness_hours: int = 48) -> StreamingQuery:
     """Units per product and sale day; a line counts when written before the end of its
     sale day plus ``allowed_lateness_hours``."""
-    def counted(lines: DataFrame) -> DataFrame:
-        day_end = F.date_trunc("day", F.col("sold_at")).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
-        in_time = F.col("written_at") < day_end + F.expr(f"INTERVAL {int(allowed_lateness_hours)} HOURS")
-        return (lines.where(in_time).groupBy(F.to_date("sold_at").alias("day"), "product_id")
-                .agg(F.count(F.lit(1)).alias("n_lines"), F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("units")))
-
-    return _running_totals(stream, log_dir, checkpoint_dir, counted, ["day", "product_id"], ["n_lines", "units"], DAILY_UNITS_SCHEMA)
+    day_end = F.date_trunc("day", F.col("sold_at")).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
+    in_time = F.col("written_at") < day_end + F.expr(f"INTERVAL {int(allowed_lateness_hours)} HOURS")
+    days = (distinct_lines(stream).where(in_time).groupBy(F.to_date("sold_at").alias("day"), "product_id")
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("units")))
+    return _start_logged(days, log_dir, checkpoint_dir)
 
 
 FIRST_PURCHASE_SCHEMA = T.StructType([
