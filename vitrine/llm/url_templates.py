@@ -1,9 +1,10 @@
 """URL filtering by rules, and by path templates learned from the pages that the rules judge.
 
 The paths of a host form a tree. A segment that few of the host's pages share, and few pages of
-all hosts, is variable and becomes a wildcard, so /en/8476 turns into the template /en/*. A
-template whose share of blocked pages does not differ from that of its siblings is merged with
-them. A template is blocked when nearly all its judged pages are, where the share is drawn
+all hosts, is variable and becomes a wildcard, so /en/8476 turns into the template /en/*. Then
+branches are merged from the last place of the paths up to the first: those that differ at this
+place only, and whose shares of blocked pages do not differ from what they have together, become
+one branch with a wildcard there. A template is blocked when nearly all its judged pages are, where the share is drawn
 towards that of the same template on all hosts while the host has few judged pages.
 
 Everything is grouping and equi-joins over distinct paths; no page is seen by Python.
@@ -91,26 +92,43 @@ def path_templates(paths: DataFrame) -> DataFrame:
     return paths.join(joined.select("host", "path", F.array_join("_parts.segment", "/").alias("template")), ["host", "path"])
 
 
+def merge_branches(templates: DataFrame) -> DataFrame:
+    """Add ``branch``, ``branch_judged`` and ``branch_bad`` to ``templates`` (host, template, judged,
+    bad): the template after merging, and the pages of all templates merged into it.
+
+    One round per place that ``COMMON_PAGES`` judged pages reach, so a few endless paths cost no
+    rounds; over one row per template. A branch without judged pages shows no
+    likeness and is not merged."""
+    rows = stored(templates.withColumn("parts", F.split("template", "/")), "url-templates")
+    opened = lambda place: F.transform("parts", lambda x, k: F.when(k == place, F.lit("*")).otherwise(x))
+    depths = {r.depth: r.judged for r in rows.groupBy(F.size("parts").alias("depth")).agg(F.sum("judged").alias("judged")).collect()}
+    reached = lambda place: sum(n for depth, n in depths.items() if depth > place) >= COMMON_PAGES
+    for place in reversed([p for p in range(1, max(depths, default=0)) if reached(p)]):
+        nodes = (rows.where((F.size("parts") > place) & (F.col("judged") > 0)).groupBy("host", "parts")
+                 .agg(F.sum("judged").alias("_judged"), F.sum("bad").alias("_bad")).withColumn("_opened", opened(place)))
+        together = nodes.groupBy("host", "_opened").agg((F.sum("_bad") / F.sum("_judged")).alias("_share"))
+        error = F.sqrt(F.col("_share") * (1 - F.col("_share")) / F.col("_judged"))
+        alike = (nodes.join(together, ["host", "_opened"]).where(F.abs(F.col("_bad") / F.col("_judged") - F.col("_share")) <= ALIKE_ERRORS * error)
+                 .select("host", "parts", "_opened"))
+        changed = F.when(F.col("judged") > 0, F.col("_opened"))
+        rows = stored(rows.join(alike, ["host", "parts"], "left").withColumn("parts", F.coalesce(changed, "parts")).drop("_opened"), "url-templates")
+    sums = rows.groupBy("host", "parts").agg(F.sum("judged").alias("_judged"), F.sum("bad").alias("_bad"))
+    return (rows.join(sums, ["host", "parts"])
+            .select("host", "template", "judged", "bad", F.array_join("parts", "/").alias("branch"),
+                    *(F.when(F.col("judged") > 0, F.col(f"_{c}")).otherwise(0).alias(f"branch_{c}") for c in ("judged", "bad"))))
+
+
 def template_verdicts(paths: DataFrame) -> DataFrame:
     """Per host and template of ``paths`` (host, path, pages, verdict; verdict null where no
     rule fits): ``blocked_share``, smoothed, and whether the template is blocked."""
     judged = F.when(F.col("verdict").isNotNull(), F.col("pages")).otherwise(F.lit(0))
     bad = F.when(F.col("verdict") == "block", F.col("pages")).otherwise(F.lit(0))
-    # The template with its last fixed segment opened is what its siblings have in common.
-    branches = stored(paths.groupBy("host", "template").agg(F.sum(judged).alias("judged"), F.sum(bad).alias("bad"))
-                      .withColumn("parent", F.regexp_replace("template", r"/[^/*]+(?=(/\*?)*$)", "/*")), "url-templates")
-    above = branches.groupBy("host", "parent").agg(F.sum("judged").alias("_judged"), F.sum("bad").alias("_bad"))
-    pooled = F.try_divide("_bad", "_judged")
-    error = F.sqrt(F.try_divide(pooled * (1 - pooled), F.col("judged")))
-    alike = (F.col("judged") > 0) & (F.abs(F.try_divide("bad", "judged") - pooled) <= ALIKE_ERRORS * error)
-    merged = branches.join(above, ["host", "parent"]).select(
-        "host", "template", *(F.when(F.coalesce(alike, F.lit(False)), F.col("_" + c)).otherwise(F.col(c)).alias(c) for c in ("judged", "bad")))
-
+    branches = stored(merge_branches(paths.groupBy("host", "template").agg(F.sum(judged).alias("judged"), F.sum(bad).alias("bad"))), "url-templates")
     anywhere = branches.groupBy("template").agg(F.sum("judged").alias("_judged"), F.sum("bad").alias("_bad"))
     overall = branches.agg(F.coalesce(F.try_divide(F.sum("bad"), F.sum("judged")), F.lit(0.0)).alias("_overall"))
     prior = (F.col("_bad") + PRIOR_PAGES * F.col("_overall")) / (F.col("_judged") + PRIOR_PAGES)
-    share = (F.col("bad") + PRIOR_PAGES * prior) / (F.col("judged") + PRIOR_PAGES)
-    return (merged.join(anywhere, "template").join(F.broadcast(overall)).withColumn("blocked_share", share)
+    share = (F.col("branch_bad") + PRIOR_PAGES * prior) / (F.col("branch_judged") + PRIOR_PAGES)
+    return (branches.join(anywhere, "template").join(F.broadcast(overall)).withColumn("blocked_share", share)
             .select("host", "template", "blocked_share", (F.col("blocked_share") >= BLOCKED_SHARE).alias("blocked")))
 
 
