@@ -197,7 +197,7 @@ def test_two_carts_each_see_the_opening_stock_and_stock_goes_negative(spark):
     reqs = rows.requests(spark, [{"cart_id": c, "seq": 1, "product_id": 1, "qty": 4} for c in (1, 2)])
     admissions = cart_ops.admit_cart_requests(reqs, catalog)
     assert [r.admitted for r in admissions.collect()] == [True, True]
-    lines = cart_ops.price_cart_lines(admissions, reqs, catalog)
+    lines = cart_ops.price_cart_lines(admissions, catalog)
     reg = typed_registry(rows.registry(spark, [{"customer_id": 1, "name": "Ana"}]))
     carts = rows.carts(spark, [{"cart_id": c, "customer_name": "Ana", "checkout_at": T0} for c in (1, 2)])
     empty = ledger_lines(rows.ledger(spark, []))
@@ -210,7 +210,7 @@ def test_two_carts_each_see_the_opening_stock_and_stock_goes_negative(spark):
 def test_cart_edits_take_the_latest_edit_and_keep_the_price(spark):
     catalog = _stock5(spark)
     reqs = rows.requests(spark, [{"cart_id": 1, "seq": 1, "product_id": 1, "qty": 2}])
-    lines = cart_ops.price_cart_lines(cart_ops.admit_cart_requests(reqs, catalog), reqs, catalog)
+    lines = cart_ops.price_cart_lines(cart_ops.admit_cart_requests(reqs, catalog), catalog)
     edits = rows.edits(spark, [{"cart_id": 1, "seq": 1, "qty": 3, "discount_pct": 10.0,
                                 "edited_at": dt.datetime(2026, 12, 1, 11)},
                                {"cart_id": 1, "seq": 1, "qty": 4, "discount_pct": 50.0,
@@ -227,7 +227,7 @@ def test_cart_edits_take_the_latest_edit_and_keep_the_price(spark):
 def test_sale_ids_follow_the_ledger(spark):
     catalog = _stock5(spark)
     reqs = rows.requests(spark, [{"cart_id": c, "seq": 1, "product_id": 1, "qty": 1} for c in (5, 6)])
-    lines = cart_ops.price_cart_lines(cart_ops.admit_cart_requests(reqs, catalog), reqs, catalog)
+    lines = cart_ops.price_cart_lines(cart_ops.admit_cart_requests(reqs, catalog), catalog)
     reg = typed_registry(rows.registry(spark, [{"customer_id": 1, "name": "Ana"}]))
     carts = rows.carts(spark, [{"cart_id": 5, "customer_name": "Ana", "checkout_at": T0 + dt.timedelta(seconds=1)},
                                {"cart_id": 6, "customer_name": "Ana", "checkout_at": T0}])

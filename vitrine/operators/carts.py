@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from vitrine.functions.parsing import net_total, percent2
 from vitrine.functions.text import theme_key
 from vitrine.operators.catalog import first_products, sale_price
+from vitrine.session import checkpointed
 from vitrine.operators.typed import first_rows
 
 
@@ -188,7 +189,8 @@ def _fold_admissions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def admit_cart_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Decide request by request, in ``seq`` order within each cart, which are admitted.
+    """Decide request by request, in ``seq`` order within each cart, which are admitted. Returns
+    cart_id, seq, product_id (resolved), qty, admitted and the request's note.
 
     Requests that cannot be admitted on their own (unknown or inactive product, null or
     non-positive quantity) are settled with plain expressions. The rest are hash-partitioned
@@ -197,9 +199,8 @@ def admit_cart_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     does not grow with the size of a cart, and only the rows after a group's first refusal
     are decided one at a time.
     """
-    facts = product_facts(catalog)
-    reqs = (resolved_requests(requests, catalog)
-            .join(facts, "product_id", "left"))
+    # Read twice below, so stored once; the notes come along for the cart lines.
+    reqs = checkpointed(resolved_requests(requests, catalog).join(product_facts(catalog), "product_id", "left"))
     eligible = (F.col("product_id").isNotNull() & F.coalesce(F.col("_active"), F.lit(False))
                 & F.col("qty").isNotNull() & (F.col("qty") >= 1))
     candidates = (reqs.where(eligible)
@@ -209,7 +210,7 @@ def admit_cart_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     decided = candidates.mapInPandas(_fold_admissions, _FOLD_SCHEMA)
     return (reqs.join(decided, ["cart_id", "seq"], "left")
             .select("cart_id", "seq", "product_id", F.col("qty").cast("bigint").alias("qty"),
-                    F.coalesce("admitted", F.lit(False)).alias("admitted")))
+                    F.coalesce("admitted", F.lit(False)).alias("admitted"), "note"))
 
 
 def reserved_quantity(admissions: DataFrame) -> DataFrame:
@@ -241,15 +242,13 @@ LINE_COLUMNS = ("cart_id", "seq", "product_id", "product_name", "qty", "unit_pri
                 "discount_pct", "total", "note")
 
 
-def price_cart_lines(admissions: DataFrame, requests: DataFrame, catalog: DataFrame) -> DataFrame:
+def price_cart_lines(admissions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Admitted requests as priced cart lines: price frozen from the product's first catalog
     row, no discount, total = qty x price."""
-    admitted = admissions.where(F.col("admitted")).select("cart_id", "seq", "product_id", "qty")
-    notes = distinct_requests(requests).select("cart_id", "seq", "note")
+    admitted = admissions.where(F.col("admitted")).select("cart_id", "seq", "product_id", "qty", "note")
     products = (first_products(catalog, "name", "list_price", "promo_price")
                 .select("product_id", F.col("name").alias("product_name"), sale_price().alias("unit_price")))
     return (admitted.join(products, "product_id", "left")
-            .join(notes, ["cart_id", "seq"], "left")
             .select("cart_id", "seq", "product_id", "product_name",
                     F.col("qty").cast("int").alias("qty"), "unit_price",
                     F.lit(0).cast("decimal(5,2)").alias("discount_pct"),
@@ -291,8 +290,7 @@ def cart_totals(lines: DataFrame) -> DataFrame:
 
 def cart_lines(requests: DataFrame, edits: DataFrame, catalog: DataFrame) -> DataFrame:
     """The cart lines after admission, pricing and edits."""
-    admissions = admit_cart_requests(requests, catalog)
-    return apply_cart_edits(price_cart_lines(admissions, requests, catalog), edits)
+    return apply_cart_edits(price_cart_lines(admit_cart_requests(requests, catalog), catalog), edits)
 
 
 def line_numbers(lines: DataFrame, key: str = "cart_id", order: str = "seq") -> DataFrame:

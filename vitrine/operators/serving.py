@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.carts import latest_edits, product_facts, resolved_requests
+from vitrine.session import checkpointed
 
 
 def _serve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -38,7 +39,7 @@ def _serve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def admit_in_turn(ready: DataFrame, requests: DataFrame, edits: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The admitted requests (cart_id, seq, product_id, qty, admitted) of ``ready`` carts (cart_id,
+    """The admitted requests (cart_id, seq, product_id, qty, note, admitted) of ``ready`` carts (cart_id,
     sold_at), served in the order of ``sold_at`` and ``cart_id``.
 
     A request is admitted when its product is active and its quantity, at least 1, fits what
@@ -49,8 +50,8 @@ def admit_in_turn(ready: DataFrame, requests: DataFrame, edits: DataFrame, catal
                 .join(product_facts(catalog).where("_active"), "product_id")
                 .join(latest_edits(edits), ["cart_id", "seq"], "left"))
     final = F.when(F.col("_edited"), F.coalesce("_qty", F.lit(0))).otherwise(F.col("qty"))
-    rows = eligible.select("product_id", "sold_at", "cart_id", "seq", F.col("qty").cast("bigint").alias("qty"),
-                           final.cast("bigint").alias("final_qty"), F.col("_opening").alias("opening"))
-    decided = (rows.repartition("product_id").sortWithinPartitions("product_id", "sold_at", "cart_id", "seq")
+    rows = checkpointed(eligible.select("product_id", "sold_at", "cart_id", "seq", F.col("qty").cast("bigint").alias("qty"),
+                                        final.cast("bigint").alias("final_qty"), F.col("_opening").alias("opening"), "note"))
+    decided = (rows.drop("note").repartition("product_id").sortWithinPartitions("product_id", "sold_at", "cart_id", "seq")
                .mapInPandas(_serve, "cart_id bigint, seq int, admitted boolean"))
-    return decided.where("admitted").join(rows.select("cart_id", "seq", "product_id", "qty"), ["cart_id", "seq"])
+    return decided.where("admitted").join(rows.select("cart_id", "seq", "product_id", "qty", "note"), ["cart_id", "seq"])

@@ -61,7 +61,7 @@ def _admissions(spark: SparkSession, root: str) -> DataFrame:
 
 def admit_cart_requests(spark: SparkSession, root: str) -> DataFrame:
     """Which add-to-cart requests each cart admits, request by request in order."""
-    return _admissions(spark, root)
+    return _admissions(spark, root).drop("note")
 
 
 # A recursive fold over each (cart, product) group, request by request.
@@ -175,8 +175,7 @@ SELECT cart_id, product_id, CAST(1 AS BIGINT) AS min_qty,
 
 def price_cart_lines(spark: SparkSession, root: str) -> DataFrame:
     """Admitted requests as priced cart lines."""
-    return ops.price_cart_lines(_admissions(spark, root), inputs.cart_requests(spark, root),
-                                inputs.catalog(spark, root))
+    return ops.price_cart_lines(_admissions(spark, root), inputs.catalog(spark, root))
 
 
 PRICE_CART_LINES_SQL = f"""WITH RECURSIVE {ADMISSION_CTE}

@@ -132,7 +132,7 @@ class CheckoutStore:
             served = f"{self._run_dir(run_id)}/served"
             ops.ready_carts(pending, registry).select("cart_id", "sold_at").write.mode("errorifexists").parquet(served)
             admissions = admit_in_turn(self.spark.read.parquet(served), requests, edits, catalog)
-            lines = cart_ops.apply_cart_edits(cart_ops.price_cart_lines(admissions, requests, catalog), edits)
+            lines = cart_ops.apply_cart_edits(cart_ops.price_cart_lines(admissions, catalog), edits)
         else:
             lines = cart_ops.cart_lines(requests, edits, catalog)
         # The cart lines feed both the choice of checking-out carts and the ledger lines.
