@@ -263,8 +263,10 @@ def test_a_text_stays_when_its_id_is_also_that_of_a_copy(spark):
     assert len(left) == 6 and {tuple(r) for r in left} == {(3, x), (5, y), (6, z), (8, v + " end"), (9, "once"), (None, x)}
 
 
-def test_near_vectors_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(vector_duplicates, "TILE", 16)
+@pytest.mark.parametrize("cell", [24 * 8, 1 << 20])
+def test_near_vectors_equal_brute_force(spark, monkeypatch, cell):
+    monkeypatch.setattr(vector_duplicates, "TILE", 7)
+    monkeypatch.setattr(vector_duplicates, "CELL", cell)
     rng = np.random.default_rng(8)
     centres = rng.normal(size=(6, 24))
     rows = [(k, (centres[k % 6] + rng.normal(size=24) * 0.12 * (k % 3)).tolist(), k % 2, "x") for k in range(90)]
