@@ -8,9 +8,9 @@ import os
 import pytest
 
 from compare import assert_same, duck_views
-from vitrine.plans import audit, carts, catalog, master_data, mining, report, sales, storage
+from vitrine.plans import audit, bookkeeping, carts, catalog, master_data, mining, report, sales, storage
 
-MODULES = (sales, report, catalog, audit, carts, master_data, storage, mining)
+MODULES = (sales, report, catalog, audit, carts, master_data, storage, mining, bookkeeping)
 
 
 def _pairs():

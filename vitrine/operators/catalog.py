@@ -157,3 +157,27 @@ def duplicate_registry_names(registry: DataFrame) -> DataFrame:
                  F.countDistinct("customer_id").alias("n_ids"),
                  F.min_by("customer_id", "row_pos").alias("winner_id"))
             .where(F.col("n_rows") >= 2))
+
+
+def promotion_results(catalog: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per promotion with readable dates that has begun by the last sale: units sold during it and on
+    as many days before it, units sold at its price outside its dates, and what these lost.
+
+    A product counts once, through its first catalog row. Lines are reduced to one row per product,
+    day and price before they meet the promotions.
+    """
+    day = lambda c: F.try_to_timestamp(F.regexp_extract(c, r"^\s*([0-9]{2}/[0-9]{2}/[0-9]{4})(\s.*)?$", 1), F.lit("dd/MM/yyyy")).cast("date")
+    last = lines.agg(F.to_date(F.max("sold_at")).alias("_last"))
+    promotions = (first_rows(catalog.select("product_id", "row_pos", "name", "list_price", "promo_price", "promo_start", "promo_end"), "product_id")
+                  .withColumns({"starts": day("promo_start"), "ends": day("promo_end")})
+                  .join(F.broadcast(last)).where("promo_price > 0 AND starts <= ends AND starts <= _last")
+                  .withColumn("days", F.date_diff(F.least("ends", "_last"), "starts") + 1))
+    sold = (lines.groupBy("product_id", F.to_date("sold_at").alias("_day"), "unit_price").agg(F.sum("qty").alias("_qty")))
+    units = lambda when: F.coalesce(F.sum(F.when(F.expr(when), F.col("_qty"))), F.lit(0)).cast("bigint")
+    keys = ["product_id", "name", "starts", "ends", "days"]
+    return (promotions.join(sold, "product_id", "left").groupBy(*keys, "list_price", "promo_price")
+            .agg(units("_day >= date_sub(starts, days) AND _day < starts").alias("units_before"),
+                 units("_day BETWEEN starts AND ends").alias("units_during"),
+                 units("_day NOT BETWEEN starts AND ends AND unit_price = promo_price").alias("units_outside"))
+            .select(*keys, "units_before", "units_during", "units_outside",
+                    (F.col("units_outside") * (F.col("list_price") - F.col("promo_price"))).cast("decimal(38,2)").alias("lost")))

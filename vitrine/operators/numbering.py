@@ -109,3 +109,19 @@ def shifted(df: DataFrame, key: str, order: list[Column], cols: list[str], offse
                           *[F.col(c).alias(prefix + c) for c in cols])
     return (placed.join(other, (F.col(key) == F.col("_key2")) & (F.col("_pos") == F.col("_pos2")), "left")
             .drop("_key2", "_pos2", "_pos"))
+
+
+def running_total(df: DataFrame, group: str, order: list[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same ``group`` up to and with each
+    row. ``order`` must tell a group's rows apart.
+
+    A group with a large share of the rows spans several ranges; each range is summed in its
+    own task and offset by the group's totals in earlier ranges.
+    """
+    ranged = checkpointed(df.repartitionByRange(_parts(df), F.col(group), *order).withColumn("_part", F.spark_partition_id()))
+    upto = Window.partitionBy("_part", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_part", group).agg(F.sum(value).alias("_t"))
+               .select("_part", group, F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_off")))
+    return (ranged.withColumn("_local", F.sum(value).over(upto)).join(offsets, ["_part", group])
+            .withColumn(name, F.col("_local") + F.col("_off")).drop("_part", "_local", "_off"))

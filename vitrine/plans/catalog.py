@@ -169,3 +169,30 @@ def duplicate_registry_names(spark: SparkSession, root: str) -> DataFrame:
 DUPLICATE_REGISTRY_NAMES_SQL = """SELECT name, count(*) AS n_rows, count(DISTINCT customer_id) AS n_ids,
        arg_min(customer_id, row_pos) AS winner_id
 FROM customer_registry WHERE name IS NOT NULL GROUP BY 1 HAVING count(*) >= 2"""
+
+
+def promotion_results(spark: SparkSession, root: str) -> DataFrame:
+    """What each promotion sold, and what charging its price outside its dates lost."""
+    return cat.promotion_results(inputs.catalog(spark, root), inputs.lines(spark, root))
+
+
+PROMOTION_RESULTS_SQL = f"""WITH {LINES_CTE}, {TYPED_CATALOG_CTE},
+dated AS (
+  SELECT product_id, name, promo_price, list_price,
+         CAST(try_strptime(split_part(promo_start, ' ', 1), '%d/%m/%Y') AS DATE) AS starts,
+         CAST(try_strptime(split_part(promo_end, ' ', 1), '%d/%m/%Y') AS DATE) AS ends,
+         (SELECT CAST(max(sold_at) AS DATE) FROM lines) AS last
+  FROM first_typed JOIN (SELECT row_pos, promo_start, promo_end FROM product_catalog) USING (row_pos) WHERE product_id IS NOT NULL
+),
+promotions AS (
+  SELECT *, CAST(least(ends, last) - starts + 1 AS INT) AS days FROM dated WHERE promo_price > 0 AND starts <= ends AND starts <= last
+),
+sold AS (SELECT product_id, CAST(sold_at AS DATE) AS day, unit_price, qty FROM lines),
+counted AS (
+  SELECT p.*, CAST(coalesce(sum(qty) FILTER (day >= starts - days AND day < starts), 0) AS BIGINT) AS units_before,
+         CAST(coalesce(sum(qty) FILTER (day BETWEEN starts AND ends), 0) AS BIGINT) AS units_during,
+         CAST(coalesce(sum(qty) FILTER (day NOT BETWEEN starts AND ends AND unit_price = promo_price), 0) AS BIGINT) AS units_outside
+  FROM promotions p LEFT JOIN sold USING (product_id) GROUP BY ALL
+)
+SELECT product_id, name, starts, ends, days, units_before, units_during, units_outside, units_outside * (list_price - promo_price) AS lost
+FROM counted"""
