@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.operators.sharing import shareable_sales
 from vitrine.operators.typed import TYPED_CATALOG_COLUMNS, ledger_lines, typed_catalog, typed_registry
 from vitrine.plans import inputs
 from vitrine.plans.sales import LINES_CTE
@@ -134,6 +135,11 @@ def _as_text(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in columns])
 
 
+def share_sales_data(spark: SparkSession, root: str) -> DataFrame:
+    """The sales for use outside the shop: nothing in them points to a person."""
+    return shareable_sales(inputs.lines(spark, root), inputs.registry(spark, root))
+
+
 def backup_restore_check(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Write the catalog, registry and ledger as the shop's own CSV files (its headers, ';'
     dialect), read them back with the shop-file readers and compare with the originals.
