@@ -51,6 +51,15 @@ def checkout_lines(carts: DataFrame, lines: DataFrame, registry: DataFrame, ledg
             .select(*columns))
 
 
+def renumbered_sales(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``lines`` of several tills with new sale ids after the highest one of ``ledger``, by time of
+    sale, then ``till``, then the till's own sale id: different sales may have shared an id."""
+    sales = lines.groupBy("till", "sale_id").agg(F.min("sold_at").alias("_at")).withColumnRenamed("sale_id", "_own")
+    start = ledger.select(F.coalesce(F.max("sale_id"), F.lit(0)).cast("bigint")).scalar()
+    numbered = consecutive_ids(sales, [F.col("_at").asc(), F.col("till").asc(), F.col("_own").asc()], start, "sale_id").drop("_at")
+    return lines.withColumnRenamed("sale_id", "_own").join(numbered, ["till", "_own"]).select(*lines.columns)
+
+
 def append_sales(sales: DataFrame, new_lines: DataFrame) -> DataFrame:
     """The ledger with new lines after it: a union by column name that keeps duplicates and
     accepts an empty ledger. Stores write only ``new_lines``; this is the reader's view."""

@@ -19,6 +19,7 @@ from __future__ import annotations
 import time
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,6 +139,10 @@ class CheckoutStore:
         # The cart lines feed both the choice of checking-out carts and the ledger lines.
         lines = checkpointed(lines)
         numbered = ops.checkout_lines(pending, lines, registry, self.sale_ids(), keep_cart=True)
+        return self._stage_lines(run_id, numbered, catalog)
+
+    def _stage_lines(self, run_id: str, numbered: DataFrame, catalog: DataFrame) -> StagedRun | None:
+        """Write numbered lines and ``catalog`` without what they sold; None when there are none."""
         lines_path = f"{self._run_dir(run_id)}/lines"
         numbered.write.mode("errorifexists").parquet(lines_path)
         written = self.spark.read.parquet(lines_path)
@@ -161,6 +166,26 @@ class CheckoutStore:
         return staged
 
 
+def merge_tills(store: CheckoutStore, tills: dict[int, CheckoutStore]) -> DataFrame | None:
+    """Bring the sales of tills, which each sold from a copy of ``store``, back into it.
+
+    Their sales get new ids after the store's highest one, and the catalog loses what all of them
+    sold. Both appear together. Sales of carts that the store has already are left out, so a till
+    can be merged again. Returns the lines that came in with their ``till``, None if there are none.
+    """
+    sold = [lines.withColumn("till", F.lit(till)) for till, lines in ((k, copy.new_lines()) for k, copy in tills.items()) if lines is not None]
+    if not sold:
+        return None
+    lines = reduce(DataFrame.unionByName, sold)
+    if store.written("lines"):
+        lines = lines.join(store.new_lines().select("cart_id").distinct(), "cart_id", "left_anti")
+    staged = store._stage_lines(_new_run_id(), ops.renumbered_sales(lines, store.sale_ids()), store.catalog())
+    if staged is None:
+        return None
+    store.commit(staged)
+    return store.spark.read.parquet(staged.lines_path).select("till", *ops.LEDGER_LINE_COLUMNS)
+
+
 def open_store(spark: SparkSession, root: str, store_root: str | None = None) -> CheckoutStore:
     """A checkout store over the typed catalog and ledger of the raw tables under ``root``."""
     return CheckoutStore(spark, store_root or work_dir(spark, "checkout"),
