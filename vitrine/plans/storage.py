@@ -135,6 +135,24 @@ def _as_text(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in columns])
 
 
+def compare_rows(written: DataFrame, read: DataFrame) -> DataFrame:
+    """One row: how many rows either table has, and how many rows of either lack an equal one in
+    the other, counted with multiplicity. Both have the same text columns, without nulls.
+
+    Rows meet by their SHA-256 digest, in one shuffle of 32 bytes per row, however wide it is.
+    Each value goes in with its length, so text cannot move from one column to the next.
+    """
+    values = [part for c in written.columns for part in (F.octet_length(c).cast("string"), F.col(c))]
+    digest = F.unhex(F.sha2(F.concat_ws("|", *values), 256)).alias("_digest")
+    sides = (written.select(digest, F.lit(1).alias("_written"), F.lit(0).alias("_read"))
+             .union(read.select(digest, F.lit(0), F.lit(1))))
+    n = int(written.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    counts = sides.repartition(n, "_digest").groupBy("_digest").agg(F.sum("_written").alias("_written"), F.sum("_read").alias("_read"))
+    total = lambda value, name: F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias(name)
+    return counts.agg(total(F.col("_written"), "rows_written"), total(F.col("_read"), "rows_read"),
+                      total(F.abs(F.col("_written") - F.col("_read")), "mismatched_rows"))
+
+
 def share_sales_data(spark: SparkSession, root: str) -> DataFrame:
     """The sales for use outside the shop: nothing in them points to a person."""
     return shareable_sales(inputs.lines(spark, root), inputs.registry(spark, root))
@@ -154,16 +172,8 @@ def backup_restore_check(spark: SparkSession, root: str, dest: str | None = None
         columns = [c for c in headers.values() if c in original.columns]
         csv_dialect.write_csv(original, f"{dest}/{name}", headers)
         back = scan(spark, f"{dest}/{name}")
-        before, after = _as_text(original, columns), _as_text(back, columns)
-        tagged = (original.select(F.lit("written").alias("kind"))
-                  .unionByName(back.select(F.lit("read").alias("kind")))
-                  .unionByName(before.exceptAll(after).select(F.lit("mismatch").alias("kind")))
-                  .unionByName(after.exceptAll(before).select(F.lit("mismatch").alias("kind"))))
-        results.append(tagged.agg(
-            F.count_if(F.col("kind") == "written").alias("rows_written"),
-            F.count_if(F.col("kind") == "read").alias("rows_read"),
-            F.count_if(F.col("kind") == "mismatch").alias("mismatched_rows"))
-            .select(F.lit(name).alias("table_name"), "rows_written", "rows_read", "mismatched_rows"))
+        compared = compare_rows(_as_text(original, columns), _as_text(back, columns))
+        results.append(compared.select(F.lit(name).alias("table_name"), "*"))
     out = results[0]
     for more in results[1:]:
         out = out.unionByName(more)

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.session import checkpointed
+from vitrine.session import written_once
 
 # The shop's own CSV headers mapped to our column names, in file order.
 PRODUCT_HEADERS = {
@@ -61,11 +61,11 @@ def read_shop_file(spark: SparkSession, path: str, headers: dict[str, str]) -> D
     """One of the shop's files, or a folder of its parts, under our column names.
 
     ``row_pos`` numbers the rows from 1: files in name order, then the rows of each file. Columns
-    that the file lacks are null. The text is parsed once, into the checkpoint folder: places
+    that the file lacks are null. The text is parsed once, into the work folder: places
     within a file are read off the task that parsed it, and must not change afterwards.
     """
     df = read_csv(spark, path).withColumns({"_file": F.col("_metadata.file_path"), "_at": F.monotonically_increasing_id()})
-    df = checkpointed(df.toDF(*[headers.get(c, c) for c in df.columns]))
+    df = written_once(df.toDF(*[headers.get(c, c) for c in df.columns]))
     # One row per file.
     files = df.groupBy("_file").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
