@@ -64,6 +64,24 @@ def test_first_purchase_is_replaced_by_a_late_earlier_sale(spark):
     assert got == [(5, 11, Decimal("9.000000"))]
 
 
+def test_first_purchases_of_many_customers_share_state(spark):
+    base = tempfile.mkdtemp(prefix="vitrine-stream-")
+    n = 2 * ls.CUSTOMER_GROUPS
+    sales = [_line(c, 1, T0 + dt.timedelta(days=1), T0, c / 4, customer_id=c) for c in range(2, n)]
+    earlier = [_line(n + c, 1, T0, T0, 1.0, customer_id=c) for c in range(2, 5)]
+    more = [_line(9, line_no, T0 + dt.timedelta(days=1), T0, 3.0, customer_id=9) for line_no in (1, 2, 2)]
+    later = [_line(n + 10, 1, T0 + dt.timedelta(days=2), T0, 1.0, customer_id=10)]
+    for name, lines in (("a1", sales), ("a2", earlier + more + later)):
+        _arrive(spark, f"{base}/in/{name}", lines)
+        query = ls.first_purchases(ls.ledger_stream(spark, f"{base}/in/a*", 1), f"{base}/out", f"{base}/ckpt")
+        query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= ls.CUSTOMER_GROUPS
+    got = {r.customer_id: (r.first_sale_id, r.first_amount)
+           for r in ls.read_update_log(spark, f"{base}/out", ["customer_id"], ls.FIRST_PURCHASE_SCHEMA).collect()}
+    expected = {c: (c, Decimal(c) / 4) for c in range(2, n)}
+    assert got == expected | {c: (n + c, Decimal(1)) for c in range(2, 5)} | {9: (9, Decimal("5.25"))}
+
+
 def test_ingested_ledger_keeps_one_row_per_line(spark):
     base = tempfile.mkdtemp(prefix="vitrine-stream-")
     line = _line(7, 1, T0, T0 + dt.timedelta(seconds=2), 5.0)

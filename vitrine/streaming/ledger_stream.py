@@ -21,6 +21,7 @@ import uuid
 from collections.abc import Iterator
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -204,52 +205,64 @@ FIRST_PURCHASE_SCHEMA = T.StructType([
     T.StructField("first_amount", T.DecimalType(38, 6)),
 ])
 
-_FIRST_STATE = T.StructType([
-    T.StructField("sold_at", T.TimestampNTZType()),
-    T.StructField("sale_id", T.LongType()),
-    T.StructField("micros", T.LongType()),
-    T.StructField("lines", T.ArrayType(T.IntegerType())),
-])
+#: Customers share this many records of state. Calling Python once per customer would cost far
+#: more than the work done there.
+CUSTOMER_GROUPS = 512
+
+# The lines of every first sale in a group of customers, one array per column. Times are
+# microseconds since 1970; a sale without a time comes last.
+_FIRST_LINES = ["customer_id", "at", "sale_id", "line_no", "micros"]
+_FIRST_STATE = T.StructType([T.StructField(c, T.ArrayType(T.LongType())) for c in _FIRST_LINES])
+_NO_TIME = 2**63 - 1
 
 _MICRO = Decimal("0.000001")
 
 
+def _first_lines(lines: np.ndarray) -> np.ndarray:
+    """The lines (one per column) of each customer's earliest sale, each line number once."""
+    customer, at, sale, line_no, _ = lines = lines[:, np.lexsort(lines[[3, 2, 1, 0]])]
+    first = np.searchsorted(customer, customer)
+    lines = lines[:, (at == at[first]) & (sale == sale[first])]
+    fresh = np.ones(lines.shape[1], dtype=bool)
+    fresh[1:] = (lines[[0, 3], 1:] != lines[[0, 3], :-1]).any(axis=0)
+    return lines[:, fresh]
+
+
+def _first_sales(lines: np.ndarray) -> list[tuple[int, ...]]:
+    """(customer_id, sale_id, time, number of lines, their sum) of each first sale."""
+    _, starts, sizes = np.unique(lines[0], return_index=True, return_counts=True)
+    sums = np.add.reduceat(lines[4], starts) if len(starts) else starts
+    return list(zip(*(a.tolist() for a in (lines[0, starts], lines[2, starts], lines[1, starts], sizes, sums))))
+
+
 def _first_purchase(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the earliest (sold_at, sale_id) sale of one customer and the sum of its lines'
-    totals, counting each line number once; an earlier sale replaces it. Each chunk of the
-    customer's rows is handled with vectorised pandas, one chunk at a time."""
-    if state.exists:
-        sold_at, sale_id, micros, lines = state.get
-        lines = set(lines)
-    else:
-        sold_at, sale_id, micros, lines = None, None, 0, set()
-    changed = False
+    """Keep the lines of each customer's earliest (sold_at, sale_id) sale; an earlier sale replaces
+    them. Returns the customers whose first sale changed. A group's rows are handled one chunk
+    at a time."""
+    kept = np.array(state.get if state.exists else [[]] * len(_FIRST_LINES), dtype="int64")
+    before = set(_first_sales(kept))
     for batch in batches:
-        earliest = batch.sort_values(["sold_at", "sale_id"]).iloc[0]
-        if sold_at is None or (earliest.sold_at, earliest.sale_id) < (sold_at, sale_id):
-            sold_at, sale_id, micros, lines = earliest.sold_at, int(earliest.sale_id), 0, set()
-            changed = True
-        same = batch[(batch["sold_at"] == sold_at) & (batch["sale_id"] == sale_id)]
-        fresh = same[~same["line_no"].isin(lines)].drop_duplicates("line_no")
-        if len(fresh):
-            micros += int(fresh["micros"].fillna(0).sum())
-            lines.update(int(n) for n in fresh["line_no"])
-            changed = True
+        kept = _first_lines(np.hstack([kept, [batch[c].to_numpy("int64") for c in _FIRST_LINES]]))
+    changed = [sale for sale in _first_sales(kept) if sale not in before]
     if changed:
-        state.update((sold_at, int(sale_id), int(micros), sorted(lines)))
-        yield pd.DataFrame({"customer_id": [key[0]], "first_sale_id": [int(sale_id)],
-                            "first_sold_at": [sold_at], "first_amount": [Decimal(int(micros)) * _MICRO]})
+        state.update(tuple(kept.tolist()))
+        customers, sales, times, _, sums = zip(*changed)
+        yield pd.DataFrame({"customer_id": customers, "first_sale_id": sales,
+                            "first_sold_at": np.array([None if t == _NO_TIME else t for t in times], dtype="datetime64[us]"),
+                            "first_amount": [Decimal(n) * _MICRO for n in sums]})
 
 
 def first_purchases(stream: DataFrame, log_dir: str, checkpoint_dir: str, walk_in_customer: int = 1) -> StreamingQuery:
     """Each registered customer's first purchase, updated when an earlier sale arrives late.
 
-    State is one small record per customer: the current first sale and the line numbers
-    already counted in its amount, so replayed copies count once whenever they arrive.
+    State holds the lines of each customer's current first sale, so replayed copies count once
+    whenever they arrive.
     """
     typed = type_ledger(stream).where(F.col("customer_id") != walk_in_customer)
-    rows = typed.select("customer_id", "sale_id", "line_no", "sold_at",
-                        (F.col("total") * F.lit(1_000_000)).cast("bigint").alias("micros"))
-    updates = rows.groupBy("customer_id").applyInPandasWithState(
+    at = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("sold_at"))
+    rows = typed.select("customer_id", "sale_id", "line_no", F.coalesce(at, F.lit(_NO_TIME)).alias("at"),
+                        F.coalesce((F.col("total") * F.lit(1_000_000)).cast("bigint"), F.lit(0)).alias("micros"),
+                        F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_GROUPS)).alias("customer_group"))
+    updates = rows.groupBy("customer_group").applyInPandasWithState(
         _first_purchase, FIRST_PURCHASE_SCHEMA, _FIRST_STATE, "update", GroupStateTimeout.NoTimeout)
     return _start_logged(updates, log_dir, checkpoint_dir)
