@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -293,17 +293,26 @@ def cart_lines(requests: DataFrame, edits: DataFrame, catalog: DataFrame) -> Dat
     return apply_cart_edits(price_cart_lines(admit_cart_requests(requests, catalog), catalog), edits)
 
 
+#: Lines of one cart are numbered in stretches of so many values of their order.
+STRETCH = 1 << 16
+
+
 def line_numbers(lines: DataFrame, key: str = "cart_id", order: str = "seq") -> DataFrame:
-    """``line_no``: the rank of ``order`` within each cart (or other ``key``, null being one too).
+    """``line_no``: the rank of ``order``, a whole number, within each cart (or other ``key``, null
+    being one too).
 
-    Lines get global positions in (key, order); a line's number is its position
-    minus the first position of its cart, plus 1. Range partitioning spreads even a cart
-    with a large share of all lines over many tasks, where a window per cart would not.
+    Lines are numbered within stretches of their cart, after one shuffle, and raised by the number
+    of lines in the cart's earlier stretches. So even a cart with a large share of all lines is
+    spread over many tasks. Few carts have more than one stretch. ``lines`` is read twice.
     """
-    from vitrine.operators.numbering import global_positions
-
-    placed = global_positions(lines, [F.col(key).asc(), F.col(order).asc()], "_pos")
-    starts = placed.groupBy(F.col(key).alias("_cart")).agg(F.min("_pos").alias("_start"))
-    return (placed.join(starts, F.col(key).eqNullSafe(F.col("_cart")))
-            .withColumn("line_no", (F.col("_pos") - F.col("_start") + 1).cast("int"))
-            .drop("_pos", "_cart", "_start"))
+    place = ["_key", "_none", "_stretch"]
+    blank = F.lit(0).cast(lines.schema[key].dataType)
+    placed = lines.withColumns({"_key": F.coalesce(F.col(key), blank), "_none": F.col(key).isNull(),
+                                "_stretch": F.coalesce(F.floor(F.col(order) / STRETCH), F.lit(-1 << 62))})
+    earlier = Window.partitionBy("_key", "_none").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    raised = (placed.groupBy(*place).agg(F.count(F.lit(1)).alias("_n"))
+              .select(*place, F.sum("_n").over(earlier).alias("_before")).where(F.col("_before").isNotNull()))
+    return (placed.withColumn("_rank", F.row_number().over(Window.partitionBy(*place).orderBy(order)))
+            .join(raised, place, "left")
+            .withColumn("line_no", (F.col("_rank") + F.coalesce("_before", F.lit(0))).cast("int"))
+            .drop(*place, "_rank", "_before"))

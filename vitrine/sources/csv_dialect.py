@@ -71,7 +71,7 @@ def read_shop_file(spark: SparkSession, path: str, headers: dict[str, str]) -> D
     earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("_file", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
     absent = {c: F.lit(None).cast("string") for c in headers.values() if c not in df.columns}
-    return (df.join(starts, "_file").withColumn("row_pos", F.col("_at") + F.col("_shift"))
+    return (df.join(F.broadcast(starts), "_file").withColumn("row_pos", F.col("_at") + F.col("_shift"))
             .drop("_file", "_at", "_shift").withColumns(absent))
 
 
