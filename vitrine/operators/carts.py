@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from vitrine.functions.parsing import net_total, percent2
 from vitrine.functions.text import theme_key
 from vitrine.operators.catalog import first_products, sale_price
-from vitrine.session import checkpointed
+from vitrine.session import written_once
 from vitrine.operators.typed import first_rows
 
 
@@ -200,7 +200,7 @@ def admit_cart_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     are decided one at a time.
     """
     # Read twice below, so stored once; the notes come along for the cart lines.
-    reqs = checkpointed(resolved_requests(requests, catalog).join(product_facts(catalog), "product_id", "left"))
+    reqs = written_once(resolved_requests(requests, catalog).join(product_facts(catalog), "product_id", "left"))
     eligible = (F.col("product_id").isNotNull() & F.coalesce(F.col("_active"), F.lit(False))
                 & F.col("qty").isNotNull() & (F.col("qty") >= 1))
     candidates = (reqs.where(eligible)

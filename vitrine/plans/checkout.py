@@ -28,7 +28,7 @@ from vitrine.operators import carts as cart_ops
 from vitrine.operators import checkout as ops
 from vitrine.operators.serving import admit_in_turn
 from vitrine.plans import inputs
-from vitrine.session import checkpointed, work_dir
+from vitrine.session import work_dir, written_once
 from vitrine.sources.store import FileSystem
 
 _SUCCESS = "_SUCCESS"
@@ -137,7 +137,7 @@ class CheckoutStore:
         else:
             lines = cart_ops.cart_lines(requests, edits, catalog)
         # The cart lines feed both the choice of checking-out carts and the ledger lines.
-        lines = checkpointed(lines)
+        lines = written_once(lines)
         numbered = ops.checkout_lines(pending, lines, registry, self.sale_ids(), keep_cart=True)
         return self._stage_lines(run_id, numbered, catalog)
 
